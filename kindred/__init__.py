@@ -12,3 +12,20 @@ Every job is a Spark DataFrame plan. Sub-packages:
 """
 
 STATS = ("hp", "attack", "defense", "sp_atk", "sp_def", "speed")
+
+
+def _ship_by_value() -> None:
+    """Send this package's Python kernels to executors inside each task.
+
+    The few Python kernels (neighbour blocks, k-means partial sums, HTML
+    parsing) are pickled by value, so executors need no installed copy of the
+    package; a cluster can still ship it with ``--py-files`` as usual.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

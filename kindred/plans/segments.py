@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kindred import STATS
 from kindred.operators import features as fe
 from kindred.operators import reports as rp
-from kindred.plans.catalogue import ENTITY_KEY, load_catalogue
+from kindred.plans.catalogue import CATALOGUE_CTE, ENTITY_KEY, load_catalogue
 from kindred.sources.rules import Profiles, load_profiles
 from kindred.sources.workspace import run_dir, shared_dir
 
@@ -285,3 +285,124 @@ def segment_report(spark: SparkSession, source_dir: str, out_dir: str | None = N
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB dialect) over tables registered as views under their
+# own names; tests compare the Spark plans above with these.
+
+# A tag in RE2 syntax: a run of characters outside Unicode white space.
+SQL_TAG_PATTERN = "[^\\s\\x{000B}\\x{00A0}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{1680}\\x{0085}]+"
+def _sq_terms(left: str, right: str) -> str:
+    return " + ".join(
+        f"(({left}.{f} - {right}.{f}) / scaler.s_{f}) * (({left}.{f} - {right}.{f}) / scaler.s_{f})"
+        for f in STATS
+    )
+
+
+SCALER_CTE = """
+scaler AS (
+    SELECT {}
+    FROM catalogue
+)""".format(
+    ", ".join(
+        f"avg({f}) AS m_{f}, stddev_pop({f}) AS sd_{f}, "
+        f"CASE WHEN stddev_pop({f}) = 0 THEN 1 ELSE stddev_pop({f}) END AS s_{f}"
+        for f in STATS
+    )
+)
+
+SEGMENTED_CTE = """
+segmented AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT c.*, a.cluster, a.archetype, {} AS sq_distance,
+               row_number() OVER (PARTITION BY c.dex_no, c.name
+                                  ORDER BY {}, a.cluster) AS rn
+        FROM catalogue c CROSS JOIN archetypes a CROSS JOIN scaler
+    ) WHERE rn = 1
+)""".format(_sq_terms("c", "a"), _sq_terms("c", "a"))
+
+SEGMENT_PREFIX = "WITH" + CATALOGUE_CTE + "," + SCALER_CTE + "," + SEGMENTED_CTE
+
+SCALER_FIT_SQL = "WITH" + CATALOGUE_CTE + "," + SCALER_CTE + "\n" + " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, {i + 1} AS position, m_{f} AS mean, sd_{f} AS sd, s_{f} AS scale FROM scaler"
+    for i, f in enumerate(STATS)
+)
+
+STANDARDIZE_SQL = "WITH" + CATALOGUE_CTE + "," + SCALER_CTE + "\nSELECT dex_no, name, " + ", ".join(
+    f"(c.{f} - scaler.m_{f}) / scaler.s_{f} AS z_{f}" for f in STATS
+) + " FROM catalogue c CROSS JOIN scaler"
+
+ASSIGN_CLUSTERS_SQL = SEGMENT_PREFIX + "\nSELECT dex_no, name, cluster, archetype, sq_distance FROM segmented"
+
+CLUSTER_SIZES_SQL = SEGMENT_PREFIX + """
+SELECT a.cluster, a.archetype, CAST(count(s.dex_no) AS BIGINT) AS n
+FROM archetypes a LEFT JOIN segmented s ON s.cluster = a.cluster
+GROUP BY a.cluster, a.archetype"""
+
+CLUSTER_MEANS_SQL = SEGMENT_PREFIX + "\nSELECT cluster, CAST(count(*) AS BIGINT) AS n, " + ", ".join(
+    f"avg({f}) AS mean_{f}" for f in STATS
+) + " FROM segmented GROUP BY cluster"
+
+SEGMENT_PROFILES_SQL = SEGMENT_PREFIX + "\n" + " UNION ALL ".join(
+    f"SELECT cluster, '{f}' AS feature, {i + 1} AS position, archetype, CAST(count(*) AS BIGINT) AS n, "
+    f"avg({f}) AS mean, avg({f}) / 160.0 AS share FROM segmented GROUP BY cluster, archetype"
+    for i, f in enumerate(STATS)
+)
+
+EXPLODE_TAGS_SQL = "WITH" + CATALOGUE_CTE + """
+SELECT dex_no, name, CAST(generate_subscripts(tags, 1) AS INTEGER) AS position, unnest(tags) AS tag
+FROM (SELECT dex_no, name, regexp_extract_all(types, '@TAG@') AS tags
+      FROM catalogue WHERE types IS NOT NULL)""".replace("@TAG@", SQL_TAG_PATTERN)
+
+_TAGS_CTE = """,
+tags AS (
+    SELECT s.cluster, unnest(regexp_extract_all(s.types, '@TAG@')) AS tag
+    FROM segmented s WHERE s.types IS NOT NULL
+),
+crosstab AS (
+    SELECT t.tag, a.cluster, CAST(count(x.tag) AS BIGINT) AS n
+    FROM (SELECT DISTINCT tag FROM tags) t CROSS JOIN archetypes a
+    LEFT JOIN tags x ON x.tag = t.tag AND x.cluster = a.cluster
+    GROUP BY t.tag, a.cluster
+),
+shares AS (
+    SELECT tag, cluster, n,
+           CASE WHEN sum(n) OVER (PARTITION BY cluster) > 0
+                THEN n * 100.0 / sum(n) OVER (PARTITION BY cluster) ELSE 0.0 END AS pct
+    FROM crosstab
+)""".replace("@TAG@", SQL_TAG_PATTERN)
+
+TAG_CROSSTAB_SQL = SEGMENT_PREFIX + _TAGS_CTE + "\nSELECT tag, cluster, n FROM crosstab"
+TAG_SHARES_SQL = SEGMENT_PREFIX + _TAGS_CTE + "\nSELECT tag, cluster, n, pct FROM shares"
+RANK_TAGS_SQL = SEGMENT_PREFIX + _TAGS_CTE + """
+SELECT tag, total_pct, CAST(row_number() OVER (ORDER BY total_pct DESC, tag) AS INTEGER) AS position
+FROM (SELECT tag, sum(pct) AS total_pct FROM shares GROUP BY tag)"""
+HIGH_SHARE_CELLS_SQL = SEGMENT_PREFIX + _TAGS_CTE + """
+SELECT tag, cluster, pct FROM shares WHERE pct > 0.55 * (SELECT max(pct) FROM shares)"""
+
+_COHORT_CTE = """,
+cohorts AS (
+    SELECT g.generation, a.cluster, CAST(count(s.dex_no) AS BIGINT) AS n
+    FROM (SELECT DISTINCT generation FROM segmented WHERE generation IS NOT NULL) g
+    CROSS JOIN archetypes a
+    LEFT JOIN segmented s ON s.generation = g.generation AND s.cluster = a.cluster
+    GROUP BY g.generation, a.cluster
+)"""
+COHORT_CROSSTAB_SQL = SEGMENT_PREFIX + _COHORT_CTE + "\nSELECT generation, cluster, n FROM cohorts"
+COHORT_STACK_SQL = SEGMENT_PREFIX + _COHORT_CTE + """
+SELECT generation, cluster, n,
+       CAST(coalesce(sum(n) OVER (PARTITION BY generation ORDER BY cluster
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS offset
+FROM cohorts"""
+
+SEGMENT_EXAMPLES_SQL = SEGMENT_PREFIX + """
+SELECT cluster, archetype, string_agg(name, ', ' ORDER BY h, dex_no) AS examples
+FROM (SELECT cluster, archetype, name, dex_no, h,
+             row_number() OVER (PARTITION BY cluster ORDER BY h, dex_no) AS rn
+      FROM (SELECT *, md5('42:' || CAST(dex_no AS VARCHAR) || ':' || name) AS h FROM segmented))
+WHERE rn <= 5
+GROUP BY cluster, archetype"""
+
+PERCENT_OF_SCALE_SQL = "WITH" + CATALOGUE_CTE + "\nSELECT dex_no, name, " + ", ".join(
+    f"CASE WHEN {f} IS NOT NULL THEN least({f} / 200.0 * 100, 100.0) END AS {f}_pct" for f in STATS
+) + ", CASE WHEN total IS NOT NULL THEN least(total / 700.0 * 100, 100.0) END AS total_pct FROM catalogue"
