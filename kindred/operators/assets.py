@@ -68,8 +68,13 @@ def resolve(slugs: DataFrame, responses: DataFrame,
     Returns slug, status ('ok' for non-empty content, else 'fail'), source, url,
     response_id (null when no candidate succeeded). Content is not attached.
     """
+    return resolve_from_outcomes(slugs, latest_outcomes(responses), sources)
+
+
+def resolve_from_outcomes(slugs: DataFrame, outcomes: DataFrame,
+                          sources: Sequence[tuple[str, str]] = IMAGE_SOURCES) -> DataFrame:
+    """:func:`resolve` from per-URL outcomes (url, response_id, status, content_len)."""
     locs = asset_locations(slugs, "slug", sources)
-    outcomes = latest_outcomes(responses)
     hits = (
         locs.join(outcomes, "url")
         .where(F.col("status") == 200)

@@ -84,3 +84,23 @@ def test_stream_answers_match_batch(spark):
     got = spark_rows(SJ.stream_similarity_answers(spark, root, out_dir=out))
     expected = spark_rows(X.find_similar_entities(spark, src))
     assert_same_rows(got, expected)
+
+
+def test_stream_image_sync_matches_batch(spark):
+    from kindred.plans import assets as A
+    from kindred.streaming.image_sync import stream_image_sync
+
+    src = data_dir("sf0.01")
+    root, pending = _split_source(src, "image_responses", 3, 1)
+    for t in ("stored_images",):
+        shutil.copy(os.path.join(src, f"{t}.parquet"), os.path.join(root, f"{t}.parquet"))
+    out = tempfile.mkdtemp(prefix="kindred-imgsync-")
+    stream_image_sync(spark, root, out_dir=out)
+    _add(pending)
+    got = spark_rows(stream_image_sync(spark, root, out_dir=out))
+    expected = spark_rows(A.entity_image_manifest(spark, src).select(*A.MANIFEST_COLUMNS))
+    assert_same_rows(got, expected)
+    store = spark.read.parquet(os.path.join(out, "store"))
+    assert store.count() == store.select("slug").distinct().count()
+    stored = {r["slug"] for r in store.select("slug").collect()}
+    assert set(got.loc[got["status"] == "ok", "slug"]) <= stored
