@@ -8,7 +8,7 @@ import tempfile
 import pandas as pd
 import pytest
 
-from conftest import data_dir, duck_for
+from conftest_data import data_dir, duck_for
 from frames import assert_same_rows, spark_rows
 from kindred.plans import assets as A
 from kindred.plans.catalogue import BUILD_CATALOGUE_SQL

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, duck_for
+from conftest_data import data_dir, duck_for
 from frames import assert_same_rows, spark_rows
 from kindred.operators import catalog as cat
 from kindred.plans import catalogue as C

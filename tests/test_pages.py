@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from conftest_data import data_dir
 from kindred.plans import pages as PG
 from kindred.sources.html import first_table, html_table_rows
 

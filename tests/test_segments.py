@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir, duck_for
+from conftest_data import data_dir, duck_for
 from frames import assert_same_rows, spark_rows
 from kindred.plans import segments as S
 

@@ -9,7 +9,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from conftest_data import data_dir
 from frames import assert_same_rows, spark_rows
 from kindred.operators import catalog as cat
 from kindred.plans import classification as CF
