@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kindred.functions import names as nm
 from kindred.operators import assets as ast
-from kindred.plans.catalogue import load_catalogue
+from kindred.plans.catalogue import CATALOGUE_CTE, load_catalogue
 from kindred.sources.rules import load_name_rules
 from kindred.sources.tables import read_table
 from kindred.sources.workspace import run_dir
@@ -161,3 +161,20 @@ def asset_data_uris(spark: SparkSession, source_dir: str) -> DataFrame:
         .join(winners, "slug", "left")
         .select("slug", ast.data_uri(F.col("content")).alias("uri"))
     )
+
+
+# Reference SQL (DuckDB dialect) over tables registered as views under their
+# own names; tests compare the Spark plans above with these.
+_REBASE = ("CASE WHEN {p} IS NULL OR {p} = '' THEN '' "
+           "ELSE '/images/' || regexp_extract(replace({p}, chr(92), '/'), '[^/]*$') END")
+
+REBASE_PATHS_SQL = "SELECT line_no, " + _REBASE.format(p="path") + " AS new_path FROM image_manifest"
+
+ATTACH_ASSETS_SQL = "WITH" + CATALOGUE_CTE + """,
+last AS (
+    SELECT csv_name, path FROM (
+        SELECT csv_name, path, row_number() OVER (PARTITION BY csv_name ORDER BY line_no DESC) AS rn
+        FROM image_manifest) WHERE rn = 1
+)
+SELECT n.name, coalesce(""" + _REBASE.format(p="l.path") + """, '') AS path
+FROM (SELECT DISTINCT name FROM catalogue) n LEFT JOIN last l ON l.csv_name = n.name"""

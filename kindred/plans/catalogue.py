@@ -211,3 +211,52 @@ catalogue AS (
 )"""
 
 BUILD_CATALOGUE_SQL = "WITH" + CATALOGUE_CTE + "\nSELECT * FROM catalogue"
+
+_STAT_NOT_NULL = " AND ".join(f"{s} IS NOT NULL" for s in STATS)
+_STAT_ANY_NULL = " OR ".join(f"{s} IS NULL" for s in STATS)
+_EXCLUDED = "EXISTS (SELECT 1 FROM name_rules r WHERE r.kind = 'exclude' AND strpos({col}, r.pattern) > 0)"
+_GENERATION = """CASE WHEN dex_no BETWEEN 1 AND 151 THEN 1
+                WHEN dex_no BETWEEN 152 AND 251 THEN 2
+                WHEN dex_no BETWEEN 252 AND 386 THEN 3
+                WHEN dex_no BETWEEN 387 AND 493 THEN 4
+                WHEN dex_no BETWEEN 494 AND 649 THEN 5
+                WHEN dex_no BETWEEN 650 AND 721 THEN 6
+                WHEN dex_no BETWEEN 722 AND 809 THEN 7
+                WHEN dex_no BETWEEN 810 AND 905 THEN 8
+                WHEN dex_no >= 906 THEN 9 END"""
+
+VALIDATE_ENTRIES_SQL = f"""
+SELECT *, CASE WHEN name IS NULL OR regexp_matches(name, '^[\\s\\x{{000B}}\\x{{00A0}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}\\x{{1680}}\\x{{0085}}]*$') THEN 'null_name'
+               WHEN {_STAT_ANY_NULL} THEN 'null_stat' END AS reason
+FROM dex_entries"""
+
+RANGE_BUCKET_SQL = f"SELECT DISTINCT dex_no, {_GENERATION} AS generation FROM dex_entries"
+
+EXCLUDE_SUBSTRINGS_SQL = "SELECT * FROM dex_entries l WHERE name IS NULL OR NOT " + _EXCLUDED.format(col="l.name")
+
+EXCLUDED_ROWS_SQL = """
+SELECT l.dex_no, l.name, l.scraped_at,
+       (SELECT r.pattern FROM name_rules r
+        WHERE r.kind = 'exclude' AND strpos(l.name, r.pattern) > 0
+        ORDER BY r.rank, r.rule_id LIMIT 1) AS pattern
+FROM dex_entries l
+WHERE l.name IS NOT NULL AND """ + _EXCLUDED.format(col="l.name")
+
+SEMI_JOIN_KEYS_SQL = """
+SELECT * FROM dex_entries WHERE dex_no IN (SELECT dex_no FROM evolved_list WHERE dex_no IS NOT NULL)"""
+
+DISTINCT_KEYS_SQL = "SELECT DISTINCT dex_no FROM evolved_list WHERE dex_no IS NOT NULL"
+
+STAGE_COUNTS_SQL = f"""
+WITH good AS (SELECT DISTINCT dex_no, name FROM dex_entries WHERE name IS NOT NULL AND {_STAT_NOT_NULL}),
+keys AS (SELECT DISTINCT dex_no FROM evolved_list WHERE dex_no IS NOT NULL),
+kept AS (SELECT * FROM good WHERE dex_no IN (SELECT dex_no FROM keys)),
+dropped AS (SELECT * FROM kept WHERE {_EXCLUDED.format(col="kept.name")})
+SELECT 'listing_rows' AS stage, CAST(count(*) AS BIGINT) AS n FROM dex_entries
+UNION ALL SELECT 'quarantined', CAST(count(*) AS BIGINT) FROM dex_entries WHERE name IS NULL OR {_STAT_ANY_NULL}
+UNION ALL SELECT 'entities', CAST(count(*) AS BIGINT) FROM good
+UNION ALL SELECT 'key_list_rows', CAST(count(*) AS BIGINT) FROM evolved_list
+UNION ALL SELECT 'distinct_keys', CAST(count(*) AS BIGINT) FROM keys
+UNION ALL SELECT 'after_key_filter', CAST(count(*) AS BIGINT) FROM kept
+UNION ALL SELECT 'excluded', CAST(count(*) AS BIGINT) FROM dropped
+UNION ALL SELECT 'final', CAST((SELECT count(*) FROM kept) - (SELECT count(*) FROM dropped) AS BIGINT)"""

@@ -406,3 +406,14 @@ GROUP BY cluster, archetype"""
 PERCENT_OF_SCALE_SQL = "WITH" + CATALOGUE_CTE + "\nSELECT dex_no, name, " + ", ".join(
     f"CASE WHEN {f} IS NOT NULL THEN least({f} / 200.0 * 100, 100.0) END AS {f}_pct" for f in STATS
 ) + ", CASE WHEN total IS NOT NULL THEN least(total / 700.0 * 100, 100.0) END AS total_pct FROM catalogue"
+
+ENTITY_SUMMARIES_SQL = SEGMENT_PREFIX + """
+SELECT dex_no, name,
+       name || ' | #' || CAST(dex_no AS VARCHAR) || ' | '
+       || CASE WHEN types IS NULL THEN '-' ELSE array_to_string(regexp_extract_all(types, '@TAG@'), ' ') END
+       || ' | ' || archetype
+       || ' | HP ' || CAST(hp AS VARCHAR) || ' / Atk ' || CAST(attack AS VARCHAR)
+       || ' / Def ' || CAST(defense AS VARCHAR) || ' / SpA ' || CAST(sp_atk AS VARCHAR)
+       || ' / SpD ' || CAST(sp_def AS VARCHAR) || ' / Spe ' || CAST(speed AS VARCHAR)
+       || ' | Total ' || coalesce(CAST(total AS VARCHAR), '-') AS summary
+FROM segmented""".replace("@TAG@", SQL_TAG_PATTERN)

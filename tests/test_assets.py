@@ -127,3 +127,11 @@ def test_locations_two_per_slug(spark):
     one = locs.iloc[0]
     tpl = PRIMARY if one["priority"] == 1 else FALLBACK
     assert one["url"] == tpl.format(one["slug"])
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_path_queries_match_sql(spark, which):
+    d = data_dir(which)
+    con = duck_for(d)
+    assert_same_rows(spark_rows(A.rebase_paths(spark, d)), con.execute(A.REBASE_PATHS_SQL).df())
+    assert_same_rows(spark_rows(A.attach_assets(spark, d)), con.execute(A.ATTACH_ASSETS_SQL).df())

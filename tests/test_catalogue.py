@@ -77,3 +77,22 @@ def test_latest_per_key_takes_newest(spark):
     ).withColumn("ts", F.to_timestamp_ntz("ts"))
     rows = cat.latest_per_key(df, ["dex_no", "name"], "ts").collect()
     assert len(rows) == 1 and rows[0]["hp"] == 20
+
+
+SQL_CASES = [
+    (C.write_validated, C.VALIDATE_ENTRIES_SQL),
+    (C.range_bucket_query, C.RANGE_BUCKET_SQL),
+    (C.exclude_substrings_query, C.EXCLUDE_SUBSTRINGS_SQL),
+    (C.excluded_rows_query, C.EXCLUDED_ROWS_SQL),
+    (C.semi_join_keys_query, C.SEMI_JOIN_KEYS_SQL),
+    (C.distinct_keys_query, C.DISTINCT_KEYS_SQL),
+    (C.stage_counts, C.STAGE_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("which", SETS)
+@pytest.mark.parametrize("query,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_stage_queries_match_sql(spark, which, query, sql):
+    d = data_dir(which)
+    got = spark_rows(query(spark, d))
+    assert_same_rows(got, duck_for(d).execute(sql).df())

@@ -24,6 +24,7 @@ CASES = [
     (S.cohort_stack, S.COHORT_STACK_SQL),
     (S.segment_examples, S.SEGMENT_EXAMPLES_SQL),
     (S.percent_of_scale, S.PERCENT_OF_SCALE_SQL),
+    (S.entity_summaries, S.ENTITY_SUMMARIES_SQL),
 ]
 
 
