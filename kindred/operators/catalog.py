@@ -138,3 +138,22 @@ def excluded_rows(df: DataFrame, name_col: str, patterns: Sequence[str]) -> Data
     return df.where(contains_any(F.col(name_col), patterns)).withColumn(
         "pattern", first_matching_pattern(F.col(name_col), patterns)
     )
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None,
+                   positions: dict[int, str] | None = None) -> DataFrame:
+    """Rename columns by name and/or by 0-based position; names not present are ignored.
+
+    Column names may hold dots (``Sp. Atk``); renaming resolves them literally.
+    """
+    renames = dict(mapping or {})
+    for pos, new in (positions or {}).items():
+        if 0 <= pos < len(df.columns):
+            renames[df.columns[pos]] = new
+    renames = {old: new for old, new in renames.items() if old in df.columns}
+    return df.withColumnsRenamed(renames) if renames else df
+
+
+def preview_rows(df: DataFrame, order: Sequence[str], n: int = 10) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a bounded top-n, not a collect)."""
+    return df.orderBy(*order).limit(n)
