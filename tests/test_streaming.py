@@ -7,7 +7,6 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 
 from conftest_data import data_dir
 from frames import assert_same_rows, spark_rows
