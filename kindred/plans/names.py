@@ -48,3 +48,46 @@ def name_index(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.max("name").alias("name"))
     )
     return dense_positions(labels, ["name"]).select("display_name", "name", "position")
+
+
+# Reference SQL (DuckDB dialect) over tables registered as views under their
+# own names; tests compare the Spark plans above with these.
+_WS = "[\\s\\x{000B}\\x{00A0}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{1680}\\x{0085}]"
+
+
+def _trim_sql(x: str) -> str:
+    return f"regexp_replace(regexp_replace({x}, '^{_WS}+', ''), '{_WS}+$', '')"
+
+
+def _slug_sql(x: str) -> str:
+    s = f"replace(replace(lower({x}), '♀', '-f'), '♂', '-m')"
+    s = f"replace(regexp_replace({s}, '[''.:%]', '', 'g'), 'é', 'e')"
+    s = f"regexp_replace({s}, '[^a-z0-9]+', '-', 'g')"
+    return f"regexp_replace({s}, '^-|-$', '', 'g')"
+
+
+SLUGIFY_SQL = "SELECT name, " + _slug_sql("name") + " AS slug FROM (SELECT DISTINCT name FROM dex_entries WHERE name IS NOT NULL)"
+
+DISPLAY_NAMES_SQL = """
+WITH names AS (SELECT DISTINCT name FROM dex_entries WHERE name IS NOT NULL),
+parts AS (
+    SELECT name, strpos(name, '  ') AS pos,
+           """ + _trim_sql("substr(name, 1, strpos(name, '  ') - 1)") + """ AS base,
+           """ + _trim_sql("substr(name, strpos(name, '  ') + 2)") + """ AS variant
+    FROM names
+),
+forms AS (
+    SELECT name, pos, base, variant,
+           CASE WHEN pos = 0 THEN name
+                WHEN base = '' OR variant = '' THEN """ + _trim_sql("name") + """
+                ELSE base || ' (' || variant || ')' END AS download_form,
+           regexp_extract(variant, '^([^@WS@]+)', 1) AS first_word
+    FROM parts
+)
+SELECT name,
+       CASE WHEN pos = 0 THEN name
+            WHEN base = '' OR variant = '' THEN download_form
+            WHEN first_word IN (SELECT pattern FROM name_rules WHERE kind = 'prefix') THEN variant
+            ELSE download_form END AS app_form,
+       download_form
+FROM forms""".replace("@WS@", _WS[1:-1])
