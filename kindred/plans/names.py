@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kindred.functions import names as nm
 from kindred.operators.ordering import dense_positions
-from kindred.plans.catalogue import load_catalogue
+from kindred.plans.catalogue import CATALOGUE_CTE, load_catalogue
 from kindred.sources.rules import load_name_rules
 from kindred.sources.tables import read_table
 
@@ -68,8 +68,10 @@ def _slug_sql(x: str) -> str:
 
 SLUGIFY_SQL = "SELECT name, " + _slug_sql("name") + " AS slug FROM (SELECT DISTINCT name FROM dex_entries WHERE name IS NOT NULL)"
 
-DISPLAY_NAMES_SQL = """
-WITH names AS (SELECT DISTINCT name FROM dex_entries WHERE name IS NOT NULL),
+def _display_forms_sql(names_sql: str) -> str:
+    """SELECT name, app_form, download_form over the distinct names of ``names_sql``."""
+    return """
+WITH names AS (""" + names_sql + """),
 parts AS (
     SELECT name, strpos(name, '  ') AS pos,
            """ + _trim_sql("substr(name, 1, strpos(name, '  ') - 1)") + """ AS base,
@@ -91,3 +93,14 @@ SELECT name,
             ELSE download_form END AS app_form,
        download_form
 FROM forms""".replace("@WS@", _WS[1:-1])
+
+
+DISPLAY_NAMES_SQL = _display_forms_sql("SELECT DISTINCT name FROM dex_entries WHERE name IS NOT NULL")
+
+NAME_INDEX_SQL = """
+SELECT app_form AS display_name, max(name) AS name,
+       CAST(row_number() OVER (ORDER BY max(name)) AS INTEGER) AS position
+FROM (""" + _display_forms_sql(
+    "WITH" + CATALOGUE_CTE + " SELECT DISTINCT name FROM catalogue"
+) + """)
+GROUP BY app_form"""
