@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kindred.functions import names as nm
 from kindred.operators import assets as ast
 from kindred.plans.catalogue import CATALOGUE_CTE, load_catalogue
+from kindred.plans.names import variant_slugs_sql
 from kindred.sources.rules import load_name_rules
 from kindred.sources.tables import read_table
 from kindred.sources.workspace import run_dir
@@ -178,3 +179,20 @@ last AS (
 )
 SELECT n.name, coalesce(""" + _REBASE.format(p="l.path") + """, '') AS path
 FROM (SELECT DISTINCT name FROM catalogue) n LEFT JOIN last l ON l.csv_name = n.name"""
+
+_CATALOGUE_SLUGS = (
+    "SELECT DISTINCT slug FROM ("
+    + variant_slugs_sql("WITH" + CATALOGUE_CTE + " SELECT DISTINCT name FROM catalogue")
+    + ") WHERE slug IS NOT NULL"
+)
+
+MISSING_ASSETS_SQL = (
+    "SELECT slug FROM (" + _CATALOGUE_SLUGS + ") WHERE slug NOT IN (SELECT slug FROM stored_images)"
+)
+
+ASSET_LOCATIONS_SQL = " UNION ALL ".join(
+    f"SELECT slug, {i + 1} AS priority, '{src}' AS source, "
+    f"'{tpl.split('{slug}')[0]}' || slug || '{tpl.split('{slug}')[1]}' AS url, "
+    f"'/images/' || slug || '.png' AS path FROM ({_CATALOGUE_SLUGS})"
+    for i, (src, tpl) in enumerate(ast.IMAGE_SOURCES)
+)

@@ -70,7 +70,7 @@ SLUGIFY_SQL = "SELECT name, " + _slug_sql("name") + " AS slug FROM (SELECT DISTI
 
 def _display_forms_sql(names_sql: str) -> str:
     """SELECT name, app_form, download_form over the distinct names of ``names_sql``."""
-    return """
+    sql = """
 WITH names AS (""" + names_sql + """),
 parts AS (
     SELECT name, strpos(name, '  ') AS pos,
@@ -92,7 +92,8 @@ SELECT name,
             WHEN first_word IN (SELECT pattern FROM name_rules WHERE kind = 'prefix') THEN variant
             ELSE download_form END AS app_form,
        download_form
-FROM forms""".replace("@WS@", _WS[1:-1])
+FROM forms"""
+    return sql.replace("@WS@", _WS[1:-1])
 
 
 DISPLAY_NAMES_SQL = _display_forms_sql("SELECT DISTINCT name FROM dex_entries WHERE name IS NOT NULL")
@@ -104,3 +105,51 @@ FROM (""" + _display_forms_sql(
     "WITH" + CATALOGUE_CTE + " SELECT DISTINCT name FROM catalogue"
 ) + """)
 GROUP BY app_form"""
+
+
+def variant_slugs_sql(names_sql: str) -> str:
+    """SELECT name, slug (the variant slug) over the distinct names of ``names_sql``."""
+    ws = _WS[1:-1]
+    sql = """
+WITH names AS (""" + names_sql + """),
+parts AS (
+    SELECT name, strpos(name, '  ') AS pos,
+           """ + _trim_sql("substr(name, 1, strpos(name, '  ') - 1)") + """ AS base,
+           """ + _trim_sql("substr(name, strpos(name, '  ') + 2)") + """ AS variant
+    FROM names
+),
+steps AS (
+    SELECT p.*,
+           (SELECT value FROM name_rules r WHERE r.kind = 'override' AND r.pattern = p.name
+            ORDER BY r.rank, r.rule_id LIMIT 1) AS override,
+           regexp_extract_all(p.variant, '[^@WS@]+') AS vwords,
+           regexp_extract(p.base, '^([^@WS@]+)', 1) AS base_first,
+           (SELECT r.pattern FROM name_rules r WHERE r.kind = 'suffix' AND ends_with(p.variant, r.pattern)
+            ORDER BY r.rank, r.rule_id LIMIT 1) AS sfx
+    FROM parts p
+),
+prefixed AS (
+    SELECT s.*, (SELECT count(*) FROM name_rules r WHERE r.kind = 'prefix' AND r.pattern = s.vwords[1]) > 0 AS is_prefix,
+           (SELECT r.value FROM name_rules r WHERE r.kind = 'prefix' AND r.pattern = s.vwords[1]
+            ORDER BY r.rank, r.rule_id LIMIT 1) AS tag,
+           CASE WHEN s.sfx IS NULL THEN s.variant
+                ELSE """ + _trim_sql("substr(s.variant, 1, length(s.variant) - length(s.sfx))") + """ END AS v1
+    FROM steps s
+),
+final AS (
+    SELECT *, CASE WHEN starts_with(v1, base_first || ' ') THEN """ + _trim_sql("substr(v1, length(base_first) + 1)") + """
+                   WHEN v1 = base_first THEN '' ELSE v1 END AS v2
+    FROM prefixed
+)
+SELECT name,
+       CASE WHEN override IS NOT NULL THEN override
+            WHEN pos = 0 THEN """ + _slug_sql("name") + """
+            WHEN base = '' OR variant = '' THEN """ + _slug_sql("name") + """
+            WHEN is_prefix THEN """ + _slug_sql("array_to_string(vwords[2:], ' ')") + """ || '-' || tag
+            WHEN """ + _slug_sql("v2") + """ = '' THEN """ + _slug_sql("base") + """
+            ELSE """ + _slug_sql("base") + """ || '-' || """ + _slug_sql("v2") + """ END AS slug
+FROM final"""
+    return sql.replace("@WS@", ws)
+
+
+VARIANT_SLUGS_SQL = variant_slugs_sql("SELECT DISTINCT name FROM dex_entries WHERE name IS NOT NULL")

@@ -135,3 +135,5 @@ def test_path_queries_match_sql(spark, which):
     con = duck_for(d)
     assert_same_rows(spark_rows(A.rebase_paths(spark, d)), con.execute(A.REBASE_PATHS_SQL).df())
     assert_same_rows(spark_rows(A.attach_assets(spark, d)), con.execute(A.ATTACH_ASSETS_SQL).df())
+    assert_same_rows(spark_rows(A.missing_assets(spark, d)), con.execute(A.MISSING_ASSETS_SQL).df())
+    assert_same_rows(spark_rows(A.asset_locations(spark, d)), con.execute(A.ASSET_LOCATIONS_SQL).df())
