@@ -35,7 +35,7 @@ WIDTHS = (1, 2, 3)
 FILTERS = 8
 DIMENSIONS = 8
 #: Texts shown to the network in training, each as often as that takes.
-STEPS = 40_000
+STEPS = 25_000
 #: Toxic examples that a language needs for a level of its own.
 MIN_TOXIC = 20
 
@@ -216,27 +216,56 @@ def train_network(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING)
     return network
 
 
+def _scorer(spark: SparkSession, network: Network):
+    """For tasks: a function from a column of texts to their scores."""
+    shipped = spark.sparkContext.broadcast((vars(network), _function_words()))
+
+    def load():
+        state, table = shipped.value
+        network = Network(state["known"])
+        vars(network).update(state)
+
+        def score(column: pa.Array) -> np.ndarray:
+            names, bounds = _names(Texts(column))
+            level = network.levels[_languages(names, bounds, table)]
+            return 1 / (1 + np.exp(np.clip(level - network.logits(_look_up(names, network.known), bounds), -500, 500)))
+
+        return score
+
+    return load
+
+
 def score_texts(docs: DataFrame, network: Network | None) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, score from 0 to 1 and predicted (1 from a score of 0.5)."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     if network is None:
         return texts.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
-    shipped = docs.sparkSession.sparkContext.broadcast((vars(network), _function_words()))
+    load = _scorer(docs.sparkSession, network)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state, table = shipped.value
-        network = Network(state["known"])
-        vars(network).update(state)
+        scorer = load()
         for batch in pieces(batches):
-            names, bounds = _names(Texts(batch.column("text")))
-            level = network.levels[_languages(names, bounds, table)]
-            scores = 1 / (1 + np.exp(np.clip(level - network.logits(_look_up(names, network.known), bounds), -500, 500)))
+            scores = scorer(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))], ["doc_id", "score", "predicted"])
 
     return texts.mapInArrow(score, "doc_id long, score double, predicted int")
 
 
+def without_toxic(docs: DataFrame, network: Network | None) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below 0.5."""
+    if network is None:
+        return docs
+    load = _scorer(docs.sparkSession, network)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = load()
+        for batch in pieces(batches):
+            yield batch.filter(pa.array(scorer(batch.column("text")) < 0.5))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def judge_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's toxicity score, by a network that learns from the labelled ones."""
     docs = read_corpus(spark, source_dir, "documents")
