@@ -105,15 +105,16 @@ def with_variant_slug(df: DataFrame, col: str, rules: NameRules, out: str = "slu
 
     1. an exact override; 2. without the separator, slugify(name);
     3. an empty base or variant, slugify(name); 4. a variant led by a prefix
-    word: slugify(the other words) + '-' + the prefix's tag (null when the
-    rule has no tag); 5. drop the first matching suffix (rank order); 6. drop
+    word: slugify(the other words) + '-' + the prefix's tag (rules without a
+    value are ignored); 5. drop the first matching suffix (rank order); 6. drop
     a leading repeat of the base's first word; 7. slugify(base) + '-' +
     slugify(variant), or the base slug alone.
     """
     c = F.col(col)
     parts = _with_parts(df, col)
     variant = F.col("_variant")
-    patterns = [p for p, _ in rules.prefixes]
+    prefixes = [(p, tag) for p, tag in rules.prefixes if tag is not None]
+    patterns = [p for p, _ in prefixes]
     is_prefixed = F.col("_vfirst").isin(patterns) if patterns else F.lit(False)
     vwords = words(variant)
     rest = F.array_join(F.slice(vwords, 2, F.greatest(F.size(vwords) - 1, F.lit(0))), " ")
@@ -136,8 +137,8 @@ def with_variant_slug(df: DataFrame, col: str, rules: NameRules, out: str = "slu
     combined = F.when(F.col("_vslug") == "", F.col("_bslug")).otherwise(
         F.concat(F.col("_bslug"), F.lit("-"), F.col("_vslug"))
     )
-    override = _lookup(rules.overrides, c)
-    by_prefix = F.concat(slugify(rest), F.lit("-"), _lookup(rules.prefixes, F.col("_vfirst")))
+    override = _lookup([(p, slug) for p, slug in rules.overrides if slug is not None], c)
+    by_prefix = F.concat(slugify(rest), F.lit("-"), _lookup(prefixes, F.col("_vfirst")))
     result = (
         F.when(override.isNotNull(), override)
         .when(~F.col("_has"), slugify(c))

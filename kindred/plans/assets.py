@@ -17,8 +17,9 @@ from kindred.functions import names as nm
 from kindred.operators import assets as ast
 from kindred.plans.catalogue import CATALOGUE_CTE, load_catalogue
 from kindred.plans.names import variant_slugs_sql
+from kindred.sources.files import optional_scan
 from kindred.sources.rules import load_name_rules
-from kindred.sources.tables import read_table
+from kindred.sources.tables import SCHEMAS, read_table, table_path
 from kindred.sources.workspace import run_dir
 
 STORE_SCHEMA = "slug string, source string, url string, path string, content binary, stored_at timestamp_ntz"
@@ -38,16 +39,10 @@ def catalogue_slugs(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalogue_names(spark, source_dir).select("slug").where(F.col("slug").isNotNull()).distinct()
 
 
-def _appended(spark: SparkSession, store_dir: str | None) -> DataFrame | None:
-    if store_dir and os.path.isdir(store_dir) and os.listdir(store_dir):
-        return spark.read.schema(STORE_SCHEMA).parquet(store_dir)
-    return None
-
-
 def stored_slugs(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Slugs in the stored_images table and, where ``store_dir`` is given, those appended there so far."""
     slugs = read_table(spark, source_dir, "stored_images").select("slug")
-    extra = _appended(spark, store_dir)
-    return slugs if extra is None else slugs.unionByName(extra.select("slug"))
+    return slugs.unionByName(optional_scan(spark, store_dir, STORE_SCHEMA).select("slug")) if store_dir else slugs
 
 
 def missing_slugs(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -143,8 +138,11 @@ def rebase_paths(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def attach_assets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each catalogue name's image path from the previous manifest (its last line wins), '' if none."""
-    manifest = read_table(spark, source_dir, "image_manifest")
+    """Each catalogue name's image path from the previous manifest (its last line wins), '' if none.
+
+    Before the first sync there is no manifest; then every path is ''.
+    """
+    manifest = optional_scan(spark, table_path(source_dir, "image_manifest"), SCHEMAS["image_manifest"])
     last = manifest.groupBy("csv_name").agg(F.max_by(F.col("path"), F.col("line_no")).alias("path"))
     names = load_catalogue(spark, source_dir).select("name").distinct()
     return (

@@ -120,7 +120,7 @@ parts AS (
 ),
 steps AS (
     SELECT p.*,
-           (SELECT value FROM name_rules r WHERE r.kind = 'override' AND r.pattern = p.name
+           (SELECT value FROM name_rules r WHERE r.kind = 'override' AND r.value IS NOT NULL AND r.pattern = p.name
             ORDER BY r.rank, r.rule_id LIMIT 1) AS override,
            regexp_extract_all(p.variant, '[^@WS@]+') AS vwords,
            regexp_extract(p.base, '^([^@WS@]+)', 1) AS base_first,
@@ -129,8 +129,8 @@ steps AS (
     FROM parts p
 ),
 prefixed AS (
-    SELECT s.*, (SELECT count(*) FROM name_rules r WHERE r.kind = 'prefix' AND r.pattern = s.vwords[1]) > 0 AS is_prefix,
-           (SELECT r.value FROM name_rules r WHERE r.kind = 'prefix' AND r.pattern = s.vwords[1]
+    SELECT s.*, (SELECT count(*) FROM name_rules r WHERE r.kind = 'prefix' AND r.value IS NOT NULL AND r.pattern = s.vwords[1]) > 0 AS is_prefix,
+           (SELECT r.value FROM name_rules r WHERE r.kind = 'prefix' AND r.value IS NOT NULL AND r.pattern = s.vwords[1]
             ORDER BY r.rank, r.rule_id LIMIT 1) AS tag,
            CASE WHEN s.sfx IS NULL THEN s.variant
                 ELSE """ + _trim_sql("substr(s.variant, 1, length(s.variant) - length(s.sfx))") + """ END AS v1

@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def path_status(spark: SparkSession, path: str):
+    """Hadoop's status of ``path`` (a local path or any URI Spark can read); None when it doesn't exist."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.getFileStatus(where) if system.exists(where) else None
+
+
 def optional_scan(spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = "parquet",
                   **options) -> DataFrame:
     """Read ``path`` with ``schema``; a path that does not exist gives no rows."""

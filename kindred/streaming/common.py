@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kindred.sources.files import optional_scan, path_status
 from kindred.sources.tables import SCHEMAS, table_path
 
 
@@ -28,7 +29,8 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_
     """
     path = table_path(source_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    status = path_status(spark, path)
+    if status is None or status.isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
@@ -46,9 +48,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows written by :func:`write_batch` (empty, with ``schema`` and batch_id, if none yet)."""
-    if os.path.isdir(path) and any(e.startswith("batch_id=") for e in os.listdir(path)):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema + ", batch_id long")
+    return optional_scan(spark, path, schema + ", batch_id long")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:

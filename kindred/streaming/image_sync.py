@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from kindred.operators import assets as ast
 from kindred.plans.assets import MANIFEST_COLUMNS, catalogue_names
+from kindred.sources.files import path_status
 from kindred.sources.tables import read_table
 from kindred.sources.workspace import run_dir
 from kindred.streaming.common import latest_per_key, read_batches, run_until_caught_up, stream_table, write_batch
@@ -48,7 +49,7 @@ def stream_image_sync(spark: SparkSession, source_dir: str, out_dir: str | None
     ).checkpoint(eager=True)
     candidates = ast.asset_locations(pending_slugs).select("slug", "url")
 
-    if not os.path.isdir(os.path.join(manifest_path, f"batch_id={START_BATCH}")):
+    if path_status(spark, os.path.join(manifest_path, f"batch_id={START_BATCH}")) is None:
         start = ast.manifest_statuses(names, stored, pending_slugs.select("slug", *[
             F.lit(None).cast(t).alias(c) for c, t in (("status", "string"), ("source", "string"), ("url", "string"))
         ]))
@@ -69,10 +70,7 @@ def stream_image_sync(spark: SparkSession, source_dir: str, out_dir: str | None
     def sync(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, outcomes_path, batch_id)
         log = read_batches(spark, outcomes_path, OUTCOME_SCHEMA)
-        touched = spark.read.parquet(os.path.join(outcomes_path, f"batch_id={batch_id}")).select("url") \
-            if os.path.isdir(os.path.join(outcomes_path, f"batch_id={batch_id}")) else None
-        if touched is None:
-            return
+        touched = log.where(F.col("batch_id") == batch_id).select("url")
         affected = candidates.join(touched, "url", "left_semi").select("slug").distinct().checkpoint(eager=True)
         outcomes = latest_per_key(
             log.join(candidates.join(affected, "slug", "left_semi").select("url"), "url", "left_semi"),

@@ -17,6 +17,7 @@ from kindred.operators.catalog import any_null
 from kindred.plans import classification as cf
 from kindred.plans.explorer import similar_for_searches
 from kindred.plans.segments import prepare, segmented
+from kindred.sources.files import path_status
 from kindred.sources.tables import SCHEMAS
 from kindred.sources.workspace import run_dir
 from kindred.streaming.common import latest_per_key, read_batches, run_until_caught_up, stream_table, write_batch
@@ -66,7 +67,7 @@ def stream_scoring(spark: SparkSession, source_dir: str, out_dir: str | None = N
     out_dir = out_dir or run_dir(spark, "stream-scoring")
     if model_dir is None:
         model_dir = os.path.join(out_dir, "model")
-        if not os.path.isdir(os.path.join(model_dir, "reference")):
+        if path_status(spark, os.path.join(model_dir, "names", "_SUCCESS")) is None:
             cf.save_scoring_model(spark, source_dir, model_dir)
     scaler, reference, profiles = cf.scoring_inputs(spark, model_dir)
     reference = reference.checkpoint(eager=True)

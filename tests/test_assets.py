@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import shutil
 import tempfile
 
 import pandas as pd
@@ -12,8 +13,7 @@ from conftest_data import data_dir, duck_for
 from frames import assert_same_rows, spark_rows
 from kindred.plans import assets as A
 from kindred.plans.catalogue import BUILD_CATALOGUE_SQL
-from kindred.sources.rules import load_name_rules
-from test_names import py_forms, py_variant_slug
+from kindred.plans.names import DISPLAY_NAMES_SQL, VARIANT_SLUGS_SQL
 
 PRIMARY = "https://art.dexassets.invalid/full/{}.png"
 FALLBACK = "https://cdn.dexassets.invalid/mini/{}.png"
@@ -21,15 +21,15 @@ FALLBACK = "https://cdn.dexassets.invalid/mini/{}.png"
 
 def _oracle(spark, d):
     con = duck_for(d)
-    rules = load_name_rules(spark, d)
-    prefixes = {p for p, _ in rules.prefixes}
+    label = con.execute(DISPLAY_NAMES_SQL).df().set_index("name")["download_form"]
     names = sorted(set(con.execute(BUILD_CATALOGUE_SQL).df()["name"]))
-    slug = {n: py_variant_slug(n, rules) for n in names}
+    slug = con.execute(VARIANT_SLUGS_SQL).df().set_index("name")["slug"].to_dict()
+    slug = {n: slug[n] for n in names}
     stored = con.execute("SELECT * FROM stored_images").df()
     stored_set = set(stored["slug"])
     resp = con.execute("SELECT * FROM image_responses").df()
     resp = resp.sort_values(["fetched_at", "response_id"]).groupby("url").tail(1).set_index("url")
-    return names, slug, stored, stored_set, resp, prefixes
+    return names, slug, stored, stored_set, resp, label
 
 
 def _resolve(s, resp):
@@ -47,7 +47,7 @@ def _resolve(s, resp):
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_sync_manifest_matches_oracle(spark, which):
     d = data_dir(which)
-    names, slug, _, stored_set, resp, prefixes = _oracle(spark, d)
+    names, slug, _, stored_set, resp, label = _oracle(spark, d)
     rows = []
     taken = set()
     for n in names:  # ascending code-point order: the least name of a slug comes first
@@ -63,9 +63,9 @@ def test_sync_manifest_matches_oracle(spark, which):
             else:
                 source = None
         path = "" if status == "fail" else f"/images/{s}.png"
-        rows.append((n, py_forms(n, prefixes)[1], s, status, source, path))
+        rows.append((n, label[n], s, status, source, path))
     expected = pd.DataFrame(rows, columns=list(A.MANIFEST_COLUMNS))
-    store = tempfile.mkdtemp(prefix="kindred-store-")
+    store = "file://" + tempfile.mkdtemp(prefix="kindred-store-")  # a URI, as on a cluster
     got = spark_rows(A.sync_entity_images(spark, d, store_dir=store))
     assert_same_rows(got, expected)
     again = spark_rows(A.sync_entity_images(spark, d, store_dir=store))
@@ -137,3 +137,9 @@ def test_path_queries_match_sql(spark, which):
     assert_same_rows(spark_rows(A.attach_assets(spark, d)), con.execute(A.ATTACH_ASSETS_SQL).df())
     assert_same_rows(spark_rows(A.missing_assets(spark, d)), con.execute(A.MISSING_ASSETS_SQL).df())
     assert_same_rows(spark_rows(A.asset_locations(spark, d)), con.execute(A.ASSET_LOCATIONS_SQL).df())
+
+
+def test_attach_without_manifest(spark, tmp_path):
+    for table in ("dex_entries", "evolved_list", "name_rules"):
+        shutil.copy(f"{data_dir('sf0.001')}/{table}.parquet", tmp_path)
+    assert {r["path"] for r in A.attach_assets(spark, str(tmp_path)).collect()} == {""}

@@ -51,7 +51,7 @@ def _add(pending):
 def test_upsert_survives_restart_and_late_rows(spark):
     src = data_dir("odd")
     root, pending = _split_source(src, "dex_entries", 4, 2)
-    out = tempfile.mkdtemp(prefix="kindred-upsert-")
+    out = "file://" + tempfile.mkdtemp(prefix="kindred-upsert-")  # a URI, as on a cluster
     SJ.upsert_catalogue(spark, root, out_dir=out)
     _add(pending)
     got = spark_rows(SJ.upsert_catalogue(spark, root, out_dir=out))
@@ -66,7 +66,7 @@ def test_upsert_survives_restart_and_late_rows(spark):
 def test_stream_scoring_matches_batch(spark):
     src = data_dir("sf0.01")
     root, pending = _split_source(src, "score_requests", 3, 1)
-    out = tempfile.mkdtemp(prefix="kindred-score-")
+    out = "file://" + tempfile.mkdtemp(prefix="kindred-score-")  # a URI, as on a cluster
     SJ.stream_scoring(spark, root, out_dir=out)
     _add(pending)
     got = spark_rows(SJ.stream_scoring(spark, root, out_dir=out))
@@ -77,7 +77,7 @@ def test_stream_scoring_matches_batch(spark):
 def test_stream_answers_match_batch(spark):
     src = data_dir("sf0.01")
     root, pending = _split_source(src, "search_log", 3, 2)
-    out = tempfile.mkdtemp(prefix="kindred-answers-")
+    out = "file://" + tempfile.mkdtemp(prefix="kindred-answers-")  # a URI, as on a cluster
     SJ.stream_similarity_answers(spark, root, out_dir=out)
     _add(pending)
     got = spark_rows(SJ.stream_similarity_answers(spark, root, out_dir=out))
@@ -93,7 +93,7 @@ def test_stream_image_sync_matches_batch(spark):
     root, pending = _split_source(src, "image_responses", 3, 1)
     for t in ("stored_images",):
         shutil.copy(os.path.join(src, f"{t}.parquet"), os.path.join(root, f"{t}.parquet"))
-    out = tempfile.mkdtemp(prefix="kindred-imgsync-")
+    out = "file://" + tempfile.mkdtemp(prefix="kindred-imgsync-")
     stream_image_sync(spark, root, out_dir=out)
     _add(pending)
     got = spark_rows(stream_image_sync(spark, root, out_dir=out))
