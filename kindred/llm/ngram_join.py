@@ -15,8 +15,9 @@ computed:
 
 A column shared by many near copies would give all their pairs. So every row is
 first multiplied with the column's smallest row only; the links found join most
-of them, and a second pass takes just the pairs that no links connect yet. Every
-link between different components is still found, so components are exact.
+of them, and a second pass takes just the pairs that no links connect yet and
+whose bitmaps don't rule a link out (``_can_link``). Every link between different
+components is still found, so components are exact.
 
 Words are runs of non-blank characters, A-Z lower-cased. A document of fewer
 than ``n`` words has one n-gram, all of them; one without words, or with a null
@@ -41,6 +42,8 @@ N = 3
 PERCENT = 90
 #: Counters of the sketch of document frequencies.
 COUNTERS = 1 << 21
+#: 64-bit numbers in a set's bitmap.
+BITMAP = 8
 
 
 def _sets(texts: Texts, hasher: Hasher, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,6 +99,9 @@ def fingerprints(texts: DataFrame, levels: np.ndarray, n: int = N, percent: int
             sizes = np.diff(bounds)
             of = np.repeat(np.arange(len(sizes)), sizes)
             level = levels[(grams % np.uint64(len(levels))).astype(np.int64)]
+            bit = mix(grams ^ np.uint64(3)) % np.uint64(64 * BITMAP)
+            odd = np.bincount(of * 64 * BITMAP + bit.astype(np.int64), minlength=len(sizes) * 64 * BITMAP) & 1
+            bitmap = np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
             order = np.lexsort((grams, level, of))
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(grams ^ np.uint64(salt)))]) for salt in (1, 2)]
             prints = [(s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums]
@@ -103,10 +109,21 @@ def fingerprints(texts: DataFrame, levels: np.ndarray, n: int = N, percent: int
             rare = order[np.arange(len(grams)) - bounds[of] < kept[of]]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), *(pa.array(p) for p in prints),
-                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(kept)]), pa.int32()), pa.array(grams[rare].view(np.int64)))],
-                ["doc_id", "size", "print_a", "print_b", "rare"])
+                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(kept)]), pa.int32()), pa.array(grams[rare].view(np.int64))),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * BITMAP, pa.int32()), pa.array(bitmap))],
+                ["doc_id", "size", "print_a", "print_b", "rare", "bitmap"])
 
-    return texts.mapInArrow(measure, "doc_id long, size long, print_a long, print_b long, rare array<long>")
+    return texts.mapInArrow(measure, "doc_id long, size long, print_a long, print_b long, rare array<long>, bitmap array<long>")
+
+
+def _can_link(percent: int) -> Column:
+    """False where the bitmaps of ``a`` and ``b`` show that the sets differ too much.
+
+    A bit is the parity of the n-grams that fall on it, so every bit in which two
+    bitmaps differ stands for at least one n-gram that only one of the sets has.
+    """
+    apart = sum((F.bit_count(F.col("a_bitmap")[k].bitwiseXOR(F.col("b_bitmap")[k])) for k in range(BITMAP)), F.lit(0))
+    return apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
 
 
 def _needed(size: Column, other: Column, percent: int) -> Column:
@@ -159,7 +176,7 @@ def join_similar(docs: DataFrame, workspace: Workspace, n: int = N, percent: int
     measured = workspace.keep(fingerprints(texts, document_frequencies(texts, n), n, percent), "fingerprints")
 
     key = ["size", "print_a", "print_b"]
-    rows = workspace.keep(measured.where("size > 0").groupBy(*key).agg(F.min("doc_id").alias("row"), F.first("rare").alias("rare")), "rows")
+    rows = workspace.keep(measured.where("size > 0").groupBy(*key).agg(F.min("doc_id").alias("row"), F.first("rare").alias("rare"), F.first("bitmap").alias("bitmap")), "rows")
     in_column = Window.partitionBy("column").orderBy("size", "row")
     first = F.first(F.struct("row", "size", "place")).over(in_column)
     shared = workspace.keep(
@@ -177,11 +194,13 @@ def join_similar(docs: DataFrame, workspace: Workspace, n: int = N, percent: int
     labelled = shared.join(found, F.col("row") == F.col("member"), "left").select(
         "column", "row", "size", "place", F.coalesce("component", "row").alias("component"))
     mixed = labelled.groupBy(F.col("column").alias("mixed")).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_entries = workspace.keep(labelled.join(mixed, F.col("column") == F.col("mixed"), "left_semi"), "open")
-    side = lambda c: open_entries.select("column", *(F.col(x).alias(f"{c}_{x}" if x != "row" else c) for x in ("row", "size", "place", "component")))
+    bitmaps = rows.select(F.col("row").alias("of_row"), "bitmap")
+    open_entries = workspace.keep(
+        labelled.join(mixed, F.col("column") == F.col("mixed"), "left_semi").join(bitmaps, F.col("row") == F.col("of_row")).drop("of_row"), "open")
+    side = lambda c: open_entries.select("column", *(F.col(x).alias(f"{c}_{x}" if x != "row" else c) for x in ("row", "size", "place", "component", "bitmap")))
     across = side("a").join(side("b"), "column").where(
         "a_component <> b_component AND (a_size < b_size OR (a_size = b_size AND a < b))"
-        f" AND 100 * a_size >= {percent} * b_size")
+        f" AND 100 * a_size >= {percent} * b_size").where(_can_link(percent))
     more = workspace.keep(_links(_promising(across, percent), texts, workspace, "second", n, percent), "second-links")
     every = connected_components(links.unionByName(more), workspace, "components")
 
