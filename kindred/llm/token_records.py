@@ -26,6 +26,7 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ from kindred.llm.tables import Workspace, read_corpus
 
 END_ID = 0
 PIECE_BYTES = 8 << 20
+#: Distinct pieces of text that are encoded as one.
+_JOINED = 2000
 
 
 class Encoder:
@@ -51,6 +54,9 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        vocabulary = self.tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]  # a character stands for a byte
         # bytes that surely begin a visible character; some white space begins with C2, E1, E2 or E3
         self._visible = np.zeros(256, bool)
         self._visible[0x21:0x7F] = self._visible[0xC3:0xF5] = True
@@ -64,15 +70,38 @@ class Encoder:
         cuts = np.flatnonzero((data[:-1] == 0x20) & self._visible[data[1:]])
         cuts = np.unique(np.concatenate([cuts, texts.bounds]))
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)).dictionary_encode()
-        distinct = [e.ids for e in self.tokenizer.encode_batch_fast(parts.dictionary.to_pylist(), add_special_tokens=False)]
-        lengths = np.array([len(x) for x in distinct])
-        flat = np.fromiter((i for x in distinct for i in x), self.dtype, lengths.sum())
+        flat, lengths = self._encode_distinct(parts.dictionary)
         which = parts.indices.to_numpy()
         each = lengths[which]
         ends = np.cumsum(each)
         source = np.repeat((np.cumsum(lengths) - lengths)[which] - (ends - each), each) + np.arange(ends[-1])
         return flat[source], np.concatenate([[0], ends])[np.searchsorted(cuts, texts.bounds)]
 
+    def _encode_distinct(self, parts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts in a row, and how many each has.
+
+        Parts that begin with a space and a visible character may follow any
+        text, so they are encoded joined, and the tokens' bytes tell them apart.
+        """
+        sizes = pc.binary_length(parts).to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        data = np.frombuffer(parts.buffers()[2], np.uint8)[: sizes.sum()]
+        joinable = (sizes > 1) & (data[starts] == 0x20) & self._visible[data[np.minimum(starts + 1, len(data) - 1)]]
+        alone = parts.filter(pa.array(~joinable)).to_pylist()
+        joined = parts.filter(pa.array(joinable)).to_pylist()
+        texts = ["".join(joined[k : k + _JOINED]) for k in range(0, len(joined), _JOINED)]
+        encoded = [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast([*alone, *texts], add_special_tokens=False)]
+        first, then = encoded[: len(alone)], np.concatenate([np.zeros(0, self.dtype), *encoded[len(alone) :]])
+        lengths = np.zeros(len(parts), np.int64)
+        lengths[~joinable] = [len(x) for x in first]
+        ends = np.searchsorted(np.cumsum(self._token_bytes[then]), np.cumsum(sizes[joinable])) + 1
+        lengths[joinable] = np.diff(ends, prepend=0)
+        flat = np.zeros(lengths.sum(), self.dtype)
+        of_joined = np.repeat(joinable, lengths)
+        flat[of_joined] = then
+        flat[~of_joined] = np.concatenate([np.zeros(0, self.dtype), *first])
+        return flat, lengths
+
 
 def _mask(checksum: int) -> int:
     return ((checksum >> 15 | checksum << 17) + 0xA282EAD8) & 0xFFFFFFFF
