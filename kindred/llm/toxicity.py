@@ -58,7 +58,7 @@ def _names(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 def _look_up(names: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Place of each name in ``known`` (ascending) plus one; 0 where it isn't there."""
     at = np.minimum(np.searchsorted(known, names), len(known) - 1)
-    return np.where(known[at] == names, at + 1, 0)
+    return np.where(known[at] == names, at + 1, 0).astype(np.int32)
 
 
 @dataclass
@@ -83,7 +83,7 @@ class Network:
 
     def train(self, texts: list[np.ndarray], toxic: np.ndarray, rate: float = 0.2) -> None:
         """Stochastic gradient descent with per-weight steps (Adagrad) on the logistic loss."""
-        pad = np.zeros(max(WIDTHS) - 1, np.int64)
+        pad = np.zeros(max(WIDTHS) - 1, np.int32)
         texts = [np.concatenate([t if len(t) else [0], pad]) for t in texts]
         weights = [self.embedding, *self.filters, self.bias, self.out]
         squares = [np.full_like(w, 1e-3) for w in weights]
@@ -204,15 +204,19 @@ def train_network(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING)
     apart = np.arange(len(rows)) % 4 == 3  # for the levels
     if len(set(toxic[~apart])) < 2 or len(set(toxic[apart])) < 2:
         return None
+    del rows
     known, held_by = np.unique(np.concatenate([np.unique(x) for x in names]), return_counts=True)
     network = Network(known[held_by >= MIN_DOCS] if (held_by >= MIN_DOCS).any() else known)
     words = [_look_up(x, network.known) for x in names]
     network.train([w for w, a in zip(words, apart, strict=True) if not a], toxic[~apart])
 
-    for_levels = [k for k in range(len(rows)) if apart[k]]
-    bounds = np.cumsum([0, *(len(names[k]) for k in for_levels)])
-    languages = _languages(np.concatenate([names[k] for k in for_levels]), bounds, _function_words())
-    network.calibrate(network.logits(np.concatenate([words[k] for k in for_levels]), bounds), languages, toxic[apart])
+    for_levels, logits, languages, table = np.flatnonzero(apart), [], [], _function_words()
+    for k in range(0, len(for_levels), 100):  # a hundred texts at a time, to bound memory
+        some = for_levels[k : k + 100]
+        bounds = np.cumsum([0, *(len(names[i]) for i in some)])
+        languages.append(_languages(np.concatenate([names[i] for i in some]), bounds, table))
+        logits.append(network.logits(np.concatenate([words[i] for i in some]), bounds))
+    network.calibrate(np.concatenate(logits), np.concatenate(languages), toxic[apart])
     return network
 
 
