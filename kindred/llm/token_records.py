@@ -37,7 +37,9 @@ from kindred.llm.tables import Workspace, read_corpus
 END_ID = 0
 PIECE_BYTES = 8 << 20
 #: Distinct pieces of text that are encoded as one.
-_JOINED = 2000
+_JOINED = 200
+#: Distinct pieces whose ids an encoder remembers before it starts anew.
+_REMEMBERED = 1 << 20
 
 
 class Encoder:
@@ -45,7 +47,8 @@ class Encoder:
 
     The byte-level pre-tokeniser always starts a new token at a space before a
     visible character, so texts may be cut there. Pieces repeat far more often
-    than texts, and Arrow finds the distinct ones.
+    than texts; Arrow finds the distinct ones, and their ids are remembered for
+    the texts of later calls.
     """
 
     def __init__(self, definition: str):
@@ -61,21 +64,42 @@ class Encoder:
         self._visible = np.zeros(256, bool)
         self._visible[0x21:0x7F] = self._visible[0xC3:0xF5] = True
         self._visible[0xE1:0xE4] = False
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.large_string())
+        self._ids, self._lengths = np.zeros(0, self.dtype), np.zeros(0, np.int64)
+
+    def _find(self, parts: pa.LargeStringArray) -> np.ndarray:
+        """Where each of these distinct parts stands among the known ones; new ones are encoded and added."""
+        if len(self._known) > _REMEMBERED:
+            self._forget()
+        at = pc.index_in(parts, value_set=self._known)
+        new = pc.is_null(at)
+        at = pc.fill_null(at, 0).to_numpy().astype(np.int64)
+        at[new.to_numpy(zero_copy_only=False)] = len(self._known) + np.arange(pc.sum(new).as_py())
+        added = parts.filter(new)
+        if len(added):
+            ids, lengths = self._encode_distinct(added)
+            self._known = pa.concat_arrays([self._known, added])
+            self._ids, self._lengths = np.concatenate([self._ids, ids]), np.concatenate([self._lengths, lengths])
+        return at
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's begin (one more bound than texts)."""
         data, n = texts.data, len(texts.data)
         if not n:
             return np.zeros(0, self.dtype), np.zeros(texts.n + 1, np.int64)
-        cuts = np.flatnonzero((data[:-1] == 0x20) & self._visible[data[1:]])
-        cuts = np.unique(np.concatenate([cuts, texts.bounds]))
+        cut = np.zeros(n + 1, bool)
+        cut[: n - 1] = (data[:-1] == 0x20) & self._visible[data[1:]]
+        cut[texts.bounds] = True
+        cuts = np.flatnonzero(cut)
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)).dictionary_encode()
-        flat, lengths = self._encode_distinct(parts.dictionary)
-        which = parts.indices.to_numpy()
-        each = lengths[which]
+        which = self._find(parts.dictionary)[parts.indices.to_numpy()]
+        each = self._lengths[which]
         ends = np.cumsum(each)
-        source = np.repeat((np.cumsum(lengths) - lengths)[which] - (ends - each), each) + np.arange(ends[-1])
-        return flat[source], np.concatenate([[0], ends])[np.searchsorted(cuts, texts.bounds)]
+        source = np.repeat((np.cumsum(self._lengths) - self._lengths)[which] - (ends - each), each) + np.arange(ends[-1])
+        return self._ids[source], np.concatenate([[0], ends])[np.searchsorted(cuts, texts.bounds)]
 
     def _encode_distinct(self, parts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all parts in a row, and how many each has.
