@@ -14,10 +14,11 @@ computed:
 4. The others are counted over their whole sets.
 
 A column shared by many near copies would give all their pairs. So every row is
-first multiplied with the column's smallest row only; the links found join most
-of them, and a second pass takes just the pairs that no links connect yet and
-whose bitmaps don't rule a link out (``_can_link``). Every link between different
-components is still found, so components are exact.
+first multiplied with the column's smallest row only, then with a few others that
+a hash picks (``PIVOTS``); the links found join most of them. A last pass takes
+just the pairs that no links connect yet and whose bitmaps don't rule a link out
+(``_can_link``). Every link between different components is still found, so
+components are exact.
 
 Words are runs of non-blank characters, A-Z lower-cased. A document of fewer
 than ``n`` words has one n-gram, all of them; one without words, or with a null
@@ -44,6 +45,8 @@ PERCENT = 90
 COUNTERS = 1 << 21
 #: 64-bit numbers in a set's bitmap.
 BITMAP = 8
+#: Rows per column, besides the smallest, with which all others are compared before all pairs are.
+PIVOTS = 2
 
 
 def _sets(texts: Texts, hasher: Hasher, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,13 +146,17 @@ def _promising(entries: DataFrame, percent: int) -> DataFrame:
 
 
 def _links(pairs: DataFrame, texts: DataFrame, workspace: Workspace, name: str, n: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) that are similar, counted over their whole sets."""
+    """Those of ``pairs`` (a, b) that are similar, counted over their whole sets.
+
+    Sets are kept with 48 bits of each n-gram's hash, a third less to store and
+    shuffle; two n-grams of a pair of sets share them with a chance of 2^-48.
+    """
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(lower=True)
         for batch in pieces(batches):
             grams, bounds = _sets(Texts(batch.column("text")), hasher, n)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([pack(grams[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())], ["doc_id", "grams"])
+                [batch.column("doc_id"), pa.array([pack(grams[a:b] >> np.uint64(16)) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())], ["doc_id", "grams"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,6 +177,20 @@ def _links(pairs: DataFrame, texts: DataFrame, workspace: Workspace, name: str,
         "a", "b", "a_grams", "b_grams").mapInArrow(compare, "a long, b long")
 
 
+def _open_entries(shared: DataFrame, rows: DataFrame, components: DataFrame) -> DataFrame:
+    """The entries of columns whose rows aren't in one component yet, with component and bitmap."""
+    labelled = shared.join(components, F.col("row") == F.col("member"), "left").select(
+        "column", "row", "size", "place", F.coalesce("component", "row").alias("component"))
+    mixed = labelled.groupBy(F.col("column").alias("mixed")).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    bitmaps = rows.select(F.col("row").alias("of_row"), "bitmap")
+    return labelled.join(mixed, F.col("column") == F.col("mixed"), "left_semi").join(bitmaps, F.col("row") == F.col("of_row")).drop("of_row")
+
+
+def _side(entries: DataFrame, side: str) -> DataFrame:
+    """``entries`` with columns named for one side of a pair."""
+    return entries.select("column", *(F.col(x).alias(f"{side}_{x}" if x != "row" else side) for x in ("row", "size", "place", "component", "bitmap")))
+
+
 def join_similar(docs: DataFrame, workspace: Workspace, n: int = N, percent: int = PERCENT) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id, the least doc_id that links reach."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -191,17 +212,22 @@ def join_similar(docs: DataFrame, workspace: Workspace, n: int = N, percent: int
     links = workspace.keep(_links(_promising(with_first, percent), texts, workspace, "first", n, percent), "first-links")
     found = connected_components(links, workspace, "first-components")
 
-    labelled = shared.join(found, F.col("row") == F.col("member"), "left").select(
-        "column", "row", "size", "place", F.coalesce("component", "row").alias("component"))
-    mixed = labelled.groupBy(F.col("column").alias("mixed")).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    bitmaps = rows.select(F.col("row").alias("of_row"), "bitmap")
-    open_entries = workspace.keep(
-        labelled.join(mixed, F.col("column") == F.col("mixed"), "left_semi").join(bitmaps, F.col("row") == F.col("of_row")).drop("of_row"), "open")
-    side = lambda c: open_entries.select("column", *(F.col(x).alias(f"{c}_{x}" if x != "row" else c) for x in ("row", "size", "place", "component", "bitmap")))
-    across = side("a").join(side("b"), "column").where(
+    for turn in range(PIVOTS):
+        entries = workspace.keep(_open_entries(shared, rows, found), f"open-{turn}")
+        chosen = F.min(F.struct(F.xxhash64("row", F.lit(turn)), "row", "size", "place", "component", "bitmap"))
+        pivots = entries.groupBy("column").agg(chosen.alias("pivot")).select("column", "pivot.*")
+        tried = _side(entries, "a").join(_side(pivots, "b"), "column").where("a_component <> b_component").where(_can_link(percent))
+        more = workspace.keep(_links(_promising(tried, percent), texts, workspace, f"pivot-{turn}", n, percent), f"pivot-{turn}-links")
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        found = connected_components(links, workspace, f"pivot-{turn}-components")
+
+    entries = workspace.keep(_open_entries(shared, rows, found), "open")
+    across = _side(entries, "a").join(_side(entries, "b"), "column").where(
         "a_component <> b_component AND (a_size < b_size OR (a_size = b_size AND a < b))"
         f" AND 100 * a_size >= {percent} * b_size").where(_can_link(percent))
-    more = workspace.keep(_links(_promising(across, percent), texts, workspace, "second", n, percent), "second-links")
+    more = workspace.keep(_links(_promising(across, percent), texts, workspace, "last", n, percent), "last-links")
     every = connected_components(links.unionByName(more), workspace, "components")
 
     classes = rows.join(every, F.col("row") == F.col("member"), "left").select(
