@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred import STATS
@@ -48,14 +48,18 @@ def load_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def stage_counts_from_frames(listing: DataFrame, key_list: DataFrame, rules: NameRules) -> DataFrame:
+def stage_counts_from_frames(listing: DataFrame, key_list: DataFrame, rules: NameRules,
+                             unparsed: Column | None = None) -> DataFrame:
     """Row counts of each build stage, computed in two aggregate passes.
 
+    Rows under ``unparsed`` count as quarantined too.
+
     One pass over the listing rows per (dex_no, name) group gives the entity,
     quarantine, key-filter and exclusion counts together; one pass over the key
     list gives its row and distinct-key counts.
     """
-    flagged = listing.withColumn("_bad", cat.quarantine_mask())
+    bad = cat.quarantine_mask()
+    flagged = listing.withColumn("_bad", bad if unparsed is None else bad | unparsed)
     listing_counts = flagged.agg(
         F.count(F.lit(1)).alias("listing_rows"), F.count_if("_bad").alias("quarantined")
     )

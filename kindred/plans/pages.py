@@ -23,9 +23,10 @@ from kindred.sources.workspace import run_dir
 
 # Header texts of the listing columns on the 'full' site.
 LISTING_HEADERS = {
-    "dex_no": "#", "name": "Name", "types": "Type", "total": "Total", "hp": "HP",
+    "dex_no": "#", "name": "Name", "total": "Total", "hp": "HP",
     "attack": "Attack", "defense": "Defense", "sp_atk": "Sp. Atk", "sp_def": "Sp. Def", "speed": "Speed",
 }
+TYPES_HEADERS = ("Type", "Types")
 LISTING_SITE = "full"
 KEY_SITE = "final"
 
@@ -67,7 +68,7 @@ def listing_from_rows(rows: DataFrame) -> DataFrame:
     listing = rows.where(F.col("site") == LISTING_SITE).select(
         parse_int(cell(LISTING_HEADERS["dex_no"]), "bigint").alias("dex_no"),
         cell(LISTING_HEADERS["name"]).alias("name"),
-        cell(LISTING_HEADERS["types"]).alias("types"),
+        F.coalesce(*(cell(header) for header in TYPES_HEADERS)).alias("types"),
         parse_int(cell(LISTING_HEADERS["total"]), "int").alias("total"),
         *[parse_int(cell(LISTING_HEADERS[s]), "int").alias(s) for s in STATS],
         F.col("fetched_at").alias("scraped_at"),
@@ -97,5 +98,7 @@ def build_catalogue_from_pages(spark: SparkSession, source_dir: str, out_dir: st
     keys = keys_from_rows(rows)
     path = os.path.join(out_dir, "catalogue")
     catalogue_from_frames(good, keys, rules).write.mode("overwrite").parquet(path)
-    stage_counts_from_frames(good, keys, rules).write.mode("overwrite").parquet(os.path.join(out_dir, "stage_counts"))
+    stage_counts_from_frames(listing, keys, rules, unparsed=listing["_bad"]).write.mode("overwrite").parquet(
+        os.path.join(out_dir, "stage_counts")
+    )
     return spark.read.parquet(path)

@@ -6,7 +6,9 @@ import pytest
 
 from conftest_data import data_dir
 from kindred.plans import pages as PG
+from kindred.plans.catalogue import stage_counts_from_frames
 from kindred.sources.html import first_table, html_table_rows
+from kindred.sources.rules import NameRules
 
 # Invented pages for the test.
 TWO_TABLES = (
@@ -49,3 +51,24 @@ def test_pages_catalogue_shape(spark, which):
     cat = PG.build_catalogue_from_pages(spark, d).toPandas()
     assert not cat.duplicated(["dex_no", "name"]).any()
     assert cat[["hp", "attack", "defense", "sp_atk", "sp_def", "speed"]].notna().all().all()
+
+
+@pytest.mark.parametrize("types_header", ["Type", "Types"])
+def test_unparsed_listing_rows_are_quarantined_and_counted(spark, types_header):
+    header = ["#", "Name", types_header, "Total", "HP", "Attack", "Defense", "Sp. Atk", "Sp. Def", "Speed"]
+    # Invented rows: one good, one without a number, one with a damaged stat.
+    cells = [
+        ["1", "Rod", "Wood", "6", "1", "1", "1", "1", "1", "1"],
+        ["-", "Reel", "Iron", "6", "1", "1", "1", "1", "1", "1"],
+        ["3", "Hook", "Iron", "6", "x", "1", "1", "1", "1", "1"],
+    ]
+    rows = spark.createDataFrame(
+        [(PG.LISTING_SITE, header, c, None) for c in cells],
+        "site string, header array<string>, cells array<string>, fetched_at timestamp",
+    )
+    listing = PG.listing_from_rows(rows)
+    assert [(r["name"], r["types"], r["_bad"]) for r in listing.orderBy("total", "name").collect()] == [
+        ("Hook", "Iron", True), ("Reel", "Iron", True), ("Rod", "Wood", False)]
+    keys = spark.createDataFrame([(1,), (3,)], "dex_no bigint")
+    counts = {r["stage"]: r["n"] for r in stage_counts_from_frames(listing, keys, NameRules(), listing["_bad"]).collect()}
+    assert (counts["listing_rows"], counts["quarantined"], counts["entities"], counts["final"]) == (3, 2, 1, 1)
