@@ -249,12 +249,12 @@ def test_edit_join_finds_every_near_line(spark):
     a, b = F.col("a"), F.col("b")
     got = spark.createDataFrame(pairs, "a string, b string").select(
         "a", "b", line_dedup.within_edits(F.split(a, ""), F.split(b, "")).alias("near"),
-        F.arrays_overlap(line_dedup.segment_keys(a), line_dedup.probe_keys(b)).alias("met"),
-        line_dedup.letters_apart(line_dedup.letter_counts(a), line_dedup.letter_counts(b)).alias("apart")).collect()
+        F.arrays_overlap(line_dedup.segment_keys(line_dedup.fixed_width(a)), line_dedup.probe_keys(line_dedup.fixed_width(b))).alias("met"),
+        line_dedup.letters_apart(*(line_dedup.letter_counts(line_dedup.both_ends(c)) for c in (a, b))).alias("apart")).collect()
     for r in got:
         near = edits(r["a"], r["b"]) <= 2
         assert r["near"] == near
-        assert not near or (r["met"] and r["apart"] <= 4)
+        assert not near or (r["met"] and r["apart"] <= 8)
 
 
 def test_url_rules_and_model(spark):
