@@ -137,20 +137,24 @@ def rebase_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     return manifest.select("line_no", ast.rebase_path(F.col("path")).alias("new_path"))
 
 
-def attach_assets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each catalogue name's image path from the previous manifest (its last line wins), '' if none.
+def image_paths(spark: SparkSession, source_dir: str, names: DataFrame) -> DataFrame:
+    """The image path of each of ``names`` (name) in the previous manifest (its last line wins), '' if none.
 
     Before the first sync there is no manifest; then every path is ''.
     """
     manifest = optional_scan(spark, table_path(source_dir, "image_manifest"), SCHEMAS["image_manifest"])
     last = manifest.groupBy("csv_name").agg(F.max_by(F.col("path"), F.col("line_no")).alias("path"))
-    names = load_catalogue(spark, source_dir).select("name").distinct()
     return (
         names.join(last.withColumnRenamed("csv_name", "name"), "name", "left")
         .select("name", F.when(F.col("path").isNull(), F.lit("")).otherwise(ast.rebase_path(F.col("path"))).alias("path"))
     )
 
 
+def attach_assets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each catalogue name's image path from the previous manifest, see ``image_paths``."""
+    return image_paths(spark, source_dir, load_catalogue(spark, source_dir).select("name").distinct())
+
+
 def asset_data_uris(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each catalogue slug's latest stored image as a base64 data URI, null when not stored."""
     stored = read_table(spark, source_dir, "stored_images")

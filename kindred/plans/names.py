@@ -52,11 +52,11 @@ def name_index(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) over tables registered as views under their
 # own names; tests compare the Spark plans above with these.
-_WS = "[\\s\\x{000B}\\x{00A0}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{1680}\\x{0085}]"
+SQL_WHITE_SPACE = "[\\s\\x{000B}\\x{00A0}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{1680}\\x{0085}]"
 
 
-def _trim_sql(x: str) -> str:
-    return f"regexp_replace(regexp_replace({x}, '^{_WS}+', ''), '{_WS}+$', '')"
+def trim_sql(x: str) -> str:
+    return f"regexp_replace(regexp_replace({x}, '^{SQL_WHITE_SPACE}+', ''), '{SQL_WHITE_SPACE}+$', '')"
 
 
 def _slug_sql(x: str) -> str:
@@ -74,14 +74,14 @@ def _display_forms_sql(names_sql: str) -> str:
 WITH names AS (""" + names_sql + """),
 parts AS (
     SELECT name, strpos(name, '  ') AS pos,
-           """ + _trim_sql("substr(name, 1, strpos(name, '  ') - 1)") + """ AS base,
-           """ + _trim_sql("substr(name, strpos(name, '  ') + 2)") + """ AS variant
+           """ + trim_sql("substr(name, 1, strpos(name, '  ') - 1)") + """ AS base,
+           """ + trim_sql("substr(name, strpos(name, '  ') + 2)") + """ AS variant
     FROM names
 ),
 forms AS (
     SELECT name, pos, base, variant,
            CASE WHEN pos = 0 THEN name
-                WHEN base = '' OR variant = '' THEN """ + _trim_sql("name") + """
+                WHEN base = '' OR variant = '' THEN """ + trim_sql("name") + """
                 ELSE base || ' (' || variant || ')' END AS download_form,
            regexp_extract(variant, '^([^@WS@]+)', 1) AS first_word
     FROM parts
@@ -93,7 +93,7 @@ SELECT name,
             ELSE download_form END AS app_form,
        download_form
 FROM forms"""
-    return sql.replace("@WS@", _WS[1:-1])
+    return sql.replace("@WS@", SQL_WHITE_SPACE[1:-1])
 
 
 DISPLAY_NAMES_SQL = _display_forms_sql("SELECT DISTINCT name FROM dex_entries WHERE name IS NOT NULL")
@@ -109,13 +109,13 @@ GROUP BY app_form"""
 
 def variant_slugs_sql(names_sql: str) -> str:
     """SELECT name, slug (the variant slug) over the distinct names of ``names_sql``."""
-    ws = _WS[1:-1]
+    ws = SQL_WHITE_SPACE[1:-1]
     sql = """
 WITH names AS (""" + names_sql + """),
 parts AS (
     SELECT name, strpos(name, '  ') AS pos,
-           """ + _trim_sql("substr(name, 1, strpos(name, '  ') - 1)") + """ AS base,
-           """ + _trim_sql("substr(name, strpos(name, '  ') + 2)") + """ AS variant
+           """ + trim_sql("substr(name, 1, strpos(name, '  ') - 1)") + """ AS base,
+           """ + trim_sql("substr(name, strpos(name, '  ') + 2)") + """ AS variant
     FROM names
 ),
 steps AS (
@@ -133,11 +133,11 @@ prefixed AS (
            (SELECT r.value FROM name_rules r WHERE r.kind = 'prefix' AND r.value IS NOT NULL AND r.pattern = s.vwords[1]
             ORDER BY r.rank, r.rule_id LIMIT 1) AS tag,
            CASE WHEN s.sfx IS NULL THEN s.variant
-                ELSE """ + _trim_sql("substr(s.variant, 1, length(s.variant) - length(s.sfx))") + """ END AS v1
+                ELSE """ + trim_sql("substr(s.variant, 1, length(s.variant) - length(s.sfx))") + """ END AS v1
     FROM steps s
 ),
 final AS (
-    SELECT *, CASE WHEN starts_with(v1, base_first || ' ') THEN """ + _trim_sql("substr(v1, length(base_first) + 1)") + """
+    SELECT *, CASE WHEN starts_with(v1, base_first || ' ') THEN """ + trim_sql("substr(v1, length(base_first) + 1)") + """
                    WHEN v1 = base_first THEN '' ELSE v1 END AS v2
     FROM prefixed
 )
