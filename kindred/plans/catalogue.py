@@ -16,7 +16,7 @@ from kindred import STATS
 from kindred.operators import catalog as cat
 from kindred.sources.rules import NameRules, load_name_rules
 from kindred.sources.tables import read_table
-from kindred.sources.workspace import run_dir
+from kindred.sources.workspace import run_dir, shared_dir
 
 CATALOGUE_COLUMNS = ("dex_no", "name", "types", "total", *STATS, "generation")
 ENTITY_KEY = ("dex_no", "name")
@@ -31,12 +31,18 @@ def entities_from_listing(listing: DataFrame) -> DataFrame:
     return cat.latest_per_key(usable_listing_rows(listing), ENTITY_KEY, "scraped_at")
 
 
+def _with_generation(entities: DataFrame) -> DataFrame:
+    return entities.withColumn("generation", cat.generation(F.col("dex_no"))).select(*CATALOGUE_COLUMNS)
+
+
 def catalogue_from_frames(listing: DataFrame, key_list: DataFrame, rules: NameRules) -> DataFrame:
-    """The clean catalogue, lazily, from listing rows, a key list and the name rules."""
-    entities = entities_from_listing(listing)
-    kept = cat.semi_join_keys(entities, key_list, "dex_no")
-    kept = cat.exclude_substrings(kept, "name", rules.excludes)
-    return kept.withColumn("generation", cat.generation(F.col("dex_no"))).select(*CATALOGUE_COLUMNS)
+    """The clean catalogue, lazily, from listing rows, a key list and the name rules.
+
+    Both filters look at the entity key only, so they run before the dedupe
+    and its shuffle carries no row that they drop.
+    """
+    kept = cat.exclude_substrings(cat.semi_join_keys(listing, key_list, "dex_no"), "name", rules.excludes)
+    return _with_generation(entities_from_listing(kept))
 
 
 def load_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,11 +116,12 @@ def build_catalogue(spark: SparkSession, source_dir: str, out_dir: str | None =
     listing.where(cat.quarantine_mask()).write.mode("overwrite").parquet(
         os.path.join(out_dir, "quarantine")
     )
-    entities = cat.semi_join_keys(entities_from_listing(listing), key_list, "dex_no")
+    shared_dir(spark)
+    entities = entities_from_listing(cat.semi_join_keys(listing, key_list, "dex_no")).checkpoint(eager=True)
     cat.excluded_rows(entities, "name", rules.excludes).select(
         "dex_no", "name", "pattern"
     ).write.mode("overwrite").parquet(os.path.join(out_dir, "excluded"))
-    catalogue = catalogue_from_frames(listing, key_list, rules)
+    catalogue = _with_generation(cat.exclude_substrings(entities, "name", rules.excludes))
     path = os.path.join(out_dir, "catalogue")
     catalogue.write.mode("overwrite").parquet(path)
     stage_counts_from_frames(listing, key_list, rules).write.mode("overwrite").parquet(
