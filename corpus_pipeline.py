@@ -30,8 +30,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of each group of near copies the document with the least doc_id."""
-    groups = join_similar(docs, Workspace(spark, "near-copies"))
+    """Of each group of near copies the document with the least doc_id.
+
+    Near copies have 5-word n-grams of which 80% are common to both, as when one word in 45 differs.
+    """
+    groups = join_similar(docs, Workspace(spark, "near-copies"), n=5, percent=80)
     return _without(docs, groups.where("component_id <> doc_id"))
 
 

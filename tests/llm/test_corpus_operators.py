@@ -17,6 +17,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kindred.llm import decontamination, line_dedup, lm_scoring, mixing, ngram_join, quality_rules, token_records, toxicity, url_filter, warc
 from kindred.llm.tables import Workspace
 
@@ -90,6 +91,13 @@ def test_similar_documents(spark, docs, empty):
     assert ngram_join.join_similar(empty, Workspace(spark, "test")).count() == 0
 
 
+def test_pipeline_drops_near_copies(spark):
+    words = [f"w{k}" for k in range(100)]
+    changed = [*words[:30], "new", *words[31:70], "new", *words[71:]]  # shares 86 of 106 5-word n-grams, 92 of 104 3-word ones
+    table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(reversed(words))), (4, None)], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()) == [1, 3, 4]
+
+
 def test_benchmark_phrases(spark, docs, empty):
     texts = _texts()
     items = {"7": texts[6][20:200], "10": "two", "8": None, "9": "", "11": texts[7].upper()}
