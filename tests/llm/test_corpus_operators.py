@@ -235,16 +235,34 @@ def test_repeated_lines(spark, docs, empty):
     assert line_dedup.drop_lines(docs, line_dedup.repeated_lines(docs, Workspace(spark, "test"))).columns == docs.columns
 
 
-def test_edit_join_finds_every_near_line(spark):
-    def edits(a: str, b: str) -> int:
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            new = [i]
-            for j, y in enumerate(b, 1):
-                new.append(min(new[-1] + 1, row[j] + 1, row[j - 1] + (x != y)))
-            row = new
-        return row[-1]
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        new = [i]
+        for j, y in enumerate(b, 1):
+            new.append(min(new[-1] + 1, row[j] + 1, row[j - 1] + (x != y)))
+        row = new
+    return row[-1]
+
+
+def test_long_lines_may_take_more_edits(spark):
+    draw, lines = random.Random(6), []
+    for size in [*range(56, 86), 99, 100, 119, 120, 200, 333, 400] * 3:
+        a = draw.choices("abcdefgh ü", k=size)
+        b, most = list(a), max(2, size // 20)
+        step = size / (most + 1)
+        for e in range(1, most + draw.randint(0, 2)):  # spread evenly, which leaves the shortest runs alike
+            k = min(int(e * step), len(b) - 1)
+            b[k : k + draw.randint(0, 1)] = draw.choices("xyz", k=draw.randint(0, 1))
+        lines += [("".join(a), "".join(b))]
+    rows = [(2 * i + j, text) for i, pair in enumerate(lines) for j, text in enumerate(pair)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"] for r in line_dedup.repeated_lines(table, Workspace(spark, "test")).collect()}
+    near = {2 * i + 1 for i, (a, b) in enumerate(lines) if _edits(a, b) <= max(2, max(len(a), len(b)) // 20)}
+    assert got == near and 20 < len(near) < len(lines)
 
+
+def test_edit_join_finds_every_near_line(spark):
     draw, pairs = random.Random(4), []
     for _ in range(1500):
         a = draw.choices("ab", k=draw.randint(3, 12))
@@ -260,7 +278,7 @@ def test_edit_join_finds_every_near_line(spark):
         F.arrays_overlap(line_dedup.segment_keys(line_dedup.fixed_width(a)), line_dedup.probe_keys(line_dedup.fixed_width(b))).alias("met"),
         line_dedup.letters_apart(*(line_dedup.letter_counts(line_dedup.both_ends(c)) for c in (a, b))).alias("apart")).collect()
     for r in got:
-        near = edits(r["a"], r["b"]) <= 2
+        near = _edits(r["a"], r["b"]) <= 2
         assert r["near"] == near
         assert not near or (r["met"] and r["apart"] <= 8)
 
