@@ -13,7 +13,8 @@ checksums stay useful. Beside each file an index file lists the offset of every
 record (8 bytes each), so a loader can read records in any order (``read_record``).
 
 A null text is encoded as an empty one: its record holds the end id alone.
-Repeated doc_ids get a record each. An empty table makes no files.
+Repeated doc_ids get a record each. Rows without a doc_id come first, under the
+reserved id ``NO_DOC``, and are read back without one. An empty table makes no files.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from kindred.llm.spans import Texts, pieces
 from kindred.llm.tables import Workspace, read_corpus
 
 END_ID = 0
+#: Stands for a null doc_id in records.
+NO_DOC = -(1 << 63)
 PIECE_BYTES = 8 << 20
 #: Distinct pieces of text that are encoded as one.
 _JOINED = 200
@@ -179,7 +182,7 @@ def write_records(docs: DataFrame, tokenizer_file: str, workspace: Workspace) ->
             index.close()
             yield pa.RecordBatch.from_pylist([{"file": name, "index_file": index_name, "id_bytes": len(end), "first_doc": first, "n_docs": len(offsets), "n_ids": n_ids}])
 
-    ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
+    ordered = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_DOC)).alias("doc_id"), F.col("text").cast("string"))
     written = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(
         write, "file string, index_file string, id_bytes long, first_doc long, n_docs long, n_ids long")
     return workspace.keep(written, "record_files")
@@ -200,7 +203,8 @@ def read_records(record_files: DataFrame) -> DataFrame:
             with files.read(row["file"]) as stream:
                 while (payload := read_record(stream)) is not None:
                     ids = np.frombuffer(payload, f"<u{row['id_bytes']}", offset=8)
-                    out.append((*struct.unpack("<q", payload[:8]), start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
+                    (doc_id,) = struct.unpack("<q", payload[:8])
+                    out.append((None if doc_id == NO_DOC else doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
                     start += len(ids)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out, strict=True)], ["doc_id", "start", "n_tokens", "ids_crc32"])
 

@@ -184,6 +184,13 @@ def test_token_files_round_trip(spark, docs, empty):
     assert token_records.read_records(token_records.write_records(empty, path, Workspace(spark, "test"))).count() == 0
 
 
+def test_rows_without_an_id_get_records(spark):
+    table = spark.createDataFrame([(-5, "one"), (None, "two words"), (3, "one"), (None, None)], "doc_id long, text string")
+    files = token_records.write_records(table, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), Workspace(spark, "test"))
+    got = sorted(token_records.read_records(files).collect(), key=lambda r: r["start"])
+    assert [r["doc_id"] for r in got] == [None, None, -5, 3] and got[0]["n_tokens"] == 1 < got[1]["n_tokens"]
+
+
 def test_pieces_of_text_encode_like_whole_texts():
     import pyarrow as pa
     from tokenizers import Tokenizer
