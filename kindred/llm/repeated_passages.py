@@ -89,12 +89,13 @@ def _runs(texts: Texts, length: int, hasher: Hasher) -> Iterator[tuple[np.ndarra
                np.where(again, -1, anchor + shift)[rows], known[rows])
 
 
-def _deal(rows: DataFrame) -> DataFrame:
+def _deal(rows: DataFrame, *, last: bool = False) -> DataFrame:
     """One pass: rows whose hull others have (``whole``), and rows whose core stands with other hulls too (``mixed``).
 
-    Rows alone in their group are left out. Of many equal rows two at most are mixed.
+    Rows alone in their group are left out. Of many equal rows two at most are mixed. After the
+    ``last`` pass no row is split further, so rows of a frequent core are dealt out by their hulls.
     """
-    order = Window.partitionBy("core").orderBy("hull")
+    order = Window.partitionBy("core", *["hull"] * last).orderBy("hull")
     same = [change("hull").over(order) == F.col("hull") for change in (F.lag, F.lead)]  # null without a neighbour
     either = lambda found: F.coalesce(found[0], F.lit(False)) | F.coalesce(found[1], F.lit(False))
     return rows.withColumns({
@@ -174,7 +175,7 @@ def repeated_windows(texts: DataFrame, workspace: Workspace, length: int = LENGT
     open_runs = _with_lists(texts, runs.where("mixed"), ["first", "last", "anchor"], "runs", "inner")
     blocks = open_runs.mapInArrow(lambda batches: _blocks(batches, length), f"{_ROW}, before long, after long").withColumn("known", F.lit(False))
     blocks = workspace.keep(_deal(blocks), "blocks")
-    windows = _deal(_windows(blocks.where("mixed")))
+    windows = _deal(_windows(blocks.where("mixed")), last=True)
     return runs.where("whole").select(place).union(blocks.where("whole").select(place)).union(windows.where("whole").select(place))
 
 
