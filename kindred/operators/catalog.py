@@ -73,15 +73,15 @@ def quarantine_mask(name_col: str = "name", stats: Sequence[str] = STATS) -> Col
     return F.col(name_col).isNull() | any_null(stats)
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """One row per key: the row with the greatest ``order_col``.
+def latest_per_key(df: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """One row per key: the row with the greatest ``order`` columns, the first of them deciding first.
 
     ``max_by`` aggregates partially on the map side, so a hot key costs one
     small partial row per partition rather than a skewed shuffle.
     """
     others = [c for c in df.columns if c not in keys]
     picked = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*others), F.col(order_col)).alias("_row")
+        F.max_by(F.struct(*others), F.struct(*order)).alias("_row")
     )
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in others]).select(*df.columns)
 

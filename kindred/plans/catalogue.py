@@ -26,23 +26,23 @@ def usable_listing_rows(listing: DataFrame) -> DataFrame:
     return listing.where(~cat.quarantine_mask())
 
 
-def entities_from_listing(listing: DataFrame) -> DataFrame:
-    """One row per (dex_no, name): the newest usable scrape."""
-    return cat.latest_per_key(usable_listing_rows(listing), ENTITY_KEY, "scraped_at")
+def entities_from_listing(listing: DataFrame, *ties: str) -> DataFrame:
+    """One row per (dex_no, name): the newest usable scrape, the greatest ``ties`` columns among equally new ones."""
+    return cat.latest_per_key(usable_listing_rows(listing), ENTITY_KEY, "scraped_at", *ties)
 
 
 def _with_generation(entities: DataFrame) -> DataFrame:
     return entities.withColumn("generation", cat.generation(F.col("dex_no"))).select(*CATALOGUE_COLUMNS)
 
 
-def catalogue_from_frames(listing: DataFrame, key_list: DataFrame, rules: NameRules) -> DataFrame:
+def catalogue_from_frames(listing: DataFrame, key_list: DataFrame, rules: NameRules, *ties: str) -> DataFrame:
     """The clean catalogue, lazily, from listing rows, a key list and the name rules.
 
     Both filters look at the entity key only, so they run before the dedupe
     and its shuffle carries no row that they drop.
     """
     kept = cat.exclude_substrings(cat.semi_join_keys(listing, key_list, "dex_no"), "name", rules.excludes)
-    return _with_generation(entities_from_listing(kept))
+    return _with_generation(entities_from_listing(kept, *ties))
 
 
 def load_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:

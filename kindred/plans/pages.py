@@ -64,14 +64,14 @@ def _page_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def listing_from_rows(rows: DataFrame) -> DataFrame:
-    """Listing rows (dex_entries layout) with ``_bad`` marking rows whose '#' or a stat does not parse."""
+    """Listing rows with the page and row they come from; ``_bad`` marks those whose '#' or a stat does not parse."""
     listing = rows.where(F.col("site") == LISTING_SITE).select(
         parse_int(cell(LISTING_HEADERS["dex_no"]), "bigint").alias("dex_no"),
         cell(LISTING_HEADERS["name"]).alias("name"),
         F.coalesce(*(cell(header) for header in TYPES_HEADERS)).alias("types"),
         parse_int(cell(LISTING_HEADERS["total"]), "int").alias("total"),
         *[parse_int(cell(LISTING_HEADERS[s]), "int").alias(s) for s in STATS],
-        F.col("fetched_at").alias("scraped_at"),
+        F.col("fetched_at").alias("scraped_at"), "page_id", "row_no",
     )
     return listing.withColumn("_bad", F.col("dex_no").isNull() | cat.any_null(STATS))
 
@@ -97,7 +97,7 @@ def build_catalogue_from_pages(spark: SparkSession, source_dir: str, out_dir: st
     good = listing.where(~F.col("_bad")).drop("_bad")
     keys = keys_from_rows(rows)
     path = os.path.join(out_dir, "catalogue")
-    catalogue_from_frames(good, keys, rules).write.mode("overwrite").parquet(path)
+    catalogue_from_frames(good, keys, rules, "page_id", "row_no").write.mode("overwrite").parquet(path)
     stage_counts_from_frames(listing, keys, rules, unparsed=listing["_bad"]).write.mode("overwrite").parquet(
         os.path.join(out_dir, "stage_counts")
     )

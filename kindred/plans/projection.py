@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kindred import STATS
 from kindred.operators import features as fe
 from kindred.plans.catalogue import ENTITY_KEY
-from kindred.plans.explorer import resolve_searches, similar_for_searches
+from kindred.plans.explorer import SimilarEntities, resolve_searches
 from kindred.plans.segments import Prepared, prepare, segmented
 from kindred.sources.tables import read_table
 
@@ -100,7 +100,7 @@ def projection_overlay(spark: SparkSession, source_dir: str) -> DataFrame:
     if first is None:
         return scored.withColumn("role", F.lit("other"))
     chosen = searches.where(F.col("query_id") == F.lit(first))
-    shown = similar_for_searches(p, chosen, seg).select(*ENTITY_KEY, F.lit("neighbor").alias("_nb"))
+    shown = SimilarEntities(p, seg).answer(chosen).select(*ENTITY_KEY, F.lit("neighbor").alias("_nb"))
     selected = resolve_searches(chosen.select("query_id", "name"), p.catalogue).select(
         *ENTITY_KEY, F.lit("selected").alias("_sel")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kindred import STATS
 from kindred.operators.catalog import any_null
 from kindred.plans import classification as cf
-from kindred.plans.explorer import similar_for_searches
+from kindred.plans.explorer import SimilarEntities
 from kindred.plans.segments import prepare, segmented
 from kindred.sources.files import path_status
 from kindred.sources.tables import SCHEMAS
@@ -59,7 +59,7 @@ def catalogue_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_scoring(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                    model_dir: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
-    """Score stat lines as they arrive, with the saved scaler and labelled reference rows held fixed.
+    """Score stat lines as they arrive; every batch uses the saved index of labelled rows as it is.
 
     Each batch's answers go to ``answers/`` and lines with a missing stat to
     ``quarantine/``, both partitioned by batch; nothing is dropped as late.
@@ -69,14 +69,13 @@ def stream_scoring(spark: SparkSession, source_dir: str, out_dir: str | None = N
         model_dir = os.path.join(out_dir, "model")
         if path_status(spark, os.path.join(model_dir, "names", "_SUCCESS")) is None:
             cf.save_scoring_model(spark, source_dir, model_dir)
-    scaler, reference, profiles = cf.scoring_inputs(spark, model_dir)
-    reference = reference.checkpoint(eager=True)
+    index, profiles = cf.scoring_inputs(spark, model_dir)
     answers = os.path.join(out_dir, "answers")
 
     def score(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(batch.where(any_null(STATS)), os.path.join(out_dir, "quarantine"), batch_id)
-        write_batch(cf.score_requests(batch, scaler, reference, profiles), answers, batch_id)
+        write_batch(cf.score_requests(batch, index, profiles), answers, batch_id)
         batch.unpersist()
 
     run_until_caught_up(stream_table(spark, source_dir, "score_requests", max_files_per_trigger), score,
@@ -88,15 +87,15 @@ def stream_scoring(spark: SparkSession, source_dir: str, out_dir: str | None = N
 
 def stream_similarity_answers(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                               max_files_per_trigger: int = 1) -> DataFrame:
-    """Answer logged searches as they arrive, with the catalogue held fixed during the run."""
+    """Answer logged searches as they arrive, from one index of the catalogue as it was at the start of the run."""
     out_dir = out_dir or run_dir(spark, "stream-similarity")
     p = prepare(spark, source_dir)
     seg = segmented(p).checkpoint(eager=True)
-    answers = os.path.join(out_dir, "answers")
+    answers, similar = os.path.join(out_dir, "answers"), SimilarEntities(p, seg)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(similar_for_searches(p, batch, seg), answers, batch_id)
+        write_batch(similar.answer(batch), answers, batch_id)
         batch.unpersist()
 
     run_until_caught_up(stream_table(spark, source_dir, "search_log", max_files_per_trigger), answer,

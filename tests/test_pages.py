@@ -63,8 +63,8 @@ def test_unparsed_listing_rows_are_quarantined_and_counted(spark, types_header):
         ["3", "Hook", "Iron", "6", "x", "1", "1", "1", "1", "1"],
     ]
     rows = spark.createDataFrame(
-        [(PG.LISTING_SITE, header, c, None) for c in cells],
-        "site string, header array<string>, cells array<string>, fetched_at timestamp",
+        [(PG.LISTING_SITE, header, c, None, 1, n) for n, c in enumerate(cells)],
+        "site string, header array<string>, cells array<string>, fetched_at timestamp, page_id bigint, row_no int",
     )
     listing = PG.listing_from_rows(rows)
     assert [(r["name"], r["types"], r["_bad"]) for r in listing.orderBy("total", "name").collect()] == [
@@ -72,3 +72,18 @@ def test_unparsed_listing_rows_are_quarantined_and_counted(spark, types_header):
     keys = spark.createDataFrame([(1,), (3,)], "dex_no bigint")
     counts = {r["stage"]: r["n"] for r in stage_counts_from_frames(listing, keys, NameRules(), listing["_bad"]).collect()}
     assert (counts["listing_rows"], counts["quarantined"], counts["entities"], counts["final"]) == (3, 2, 1, 1)
+
+
+def test_later_pages_and_rows_win_ties(spark, tmp_path):
+    """Made-up pages fetched at one time: of equal names the last row of the page with the larger id is kept."""
+    line = lambda hp: f"<tr><td>1</td><td>Rod</td><td>Wood</td><td>9</td><td>{hp}</td>" + "<td>1</td>" * 5 + "</tr>"
+    header = "".join(f"<th>{h}</th>" for h in ("#", "Name", "Type", "Total", "HP", "Attack", "Defense", "Sp. Atk", "Sp. Def", "Speed"))
+    page = lambda *hps: f"<table><tr>{header}</tr>{''.join(map(line, hps))}</table>"
+    rows = [(page_id, "full", f"u{page_id}", 200, html) for page_id, html in ((3, page(40, 10)), (9, page(30, 5, 20)), (4, page(50)))]
+    rows += [(1, "final", "f", 200, "<table><tr><th>#</th></tr><tr><td>1</td></tr></table>")]
+    for turn in (rows, rows[::-1]):
+        folder = tmp_path / str(turn[0][0])
+        spark.createDataFrame(turn, "page_id bigint, site string, url string, status int, html string").selectExpr(
+            "*", "TIMESTAMP_NTZ '2026-01-01 00:00:00' AS fetched_at").write.parquet(str(folder / "dex_pages.parquet"))
+        spark.createDataFrame([], "rule_id int, kind string, rank int, pattern string, value string").write.parquet(str(folder / "name_rules.parquet"))
+        assert [r["hp"] for r in PG.build_catalogue_from_pages(spark, str(folder)).collect()] == [20]
