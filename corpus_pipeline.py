@@ -18,14 +18,34 @@ from kindred.llm.token_records import default_tokenizer, read_records, write_rec
 from kindred.llm.toxicity import train_network, without_toxic
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is not among ``ids`` (doc_id)."""
-    gone = ids.select(F.col("doc_id").alias("_gone_id"))
-    return docs.join(gone, F.col("doc_id") == F.col("_gone_id"), "left_anti")
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_corpus_row``, which only rows of equal doc_id and text share; so a missing or repeated doc_id does no harm."""
+    return docs.withColumn("_corpus_row", F.xxhash64("doc_id", "text"))
+
+
+def _as_ids(named: DataFrame) -> DataFrame:
+    """The rows as operators read them, under their ``_corpus_row``."""
+    return named.withColumn("doc_id", F.col("_corpus_row")).drop("_corpus_row")
+
+
+def _without(named: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``named`` that are not among ``ids`` (doc_id)."""
+    gone = ids.select(F.col("doc_id").alias("_gone")).distinct()
+    return named.join(gone, F.col("_corpus_row") == F.col("_gone"), "left_anti")
+
+
+def _once(named: DataFrame) -> DataFrame:
+    """One of each set of equal rows. Only rows that do repeat are shuffled with their texts."""
+    again = named.groupBy(F.col("_corpus_row").alias("_again")).count().where("count > 1").select("_again")
+    repeats = F.col("_corpus_row") == F.col("_again")
+    return named.join(again, repeats, "left_anti").unionByName(named.join(again, repeats, "left_semi").dropDuplicates(["_corpus_row"]))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that the toxicity network doesn't reject."""
+    """Documents that the toxicity network doesn't reject.
+
+    Each row is judged by its text alone, repeated rows alike. Null and empty texts get a score like any other.
+    """
     return without_toxic(docs, train_network(docs, read_corpus(spark, source_dir, "labels")))
 
 
@@ -33,24 +53,44 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
     """Of each group of near copies the document with the least doc_id.
 
     Near copies have 5-word n-grams of which 80% are common to both, as when one word in 45 differs.
+    Of equal rows one stays too. A row without a doc_id stays only if the whole group has none. Texts
+    without words are no copies of each other.
     """
-    groups = join_similar(docs, Workspace(spark, "near-copies"), n=5, percent=80)
-    return _without(docs, groups.where("component_id <> doc_id"))
+    named = _named(docs)
+    groups = join_similar(_as_ids(named), Workspace(spark, "near-copies"), n=5, percent=80)
+    members = groups.withColumnRenamed("doc_id", "member").join(named.select("_corpus_row", "doc_id"), F.col("member") == F.col("_corpus_row"))
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "member"))
+    stays = members.groupBy("component_id").agg(least["member"].alias("stays"), F.count("*").alias("n")).where("n > 1")
+    gone = members.join(stays, "component_id").where("member <> stays").select(F.col("member").alias("doc_id"))
+    return _once(_without(named, gone)).drop("_corpus_row")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    found = search_benchmark(docs, read_corpus(spark, source_dir, "benchmark"), Workspace(spark, "leaks"))
-    return _without(docs, found.where(F.size("hits") > 0))
+    """Documents that hold no passage of the benchmark.
+
+    Repeated rows are judged alike; null and empty texts hold none, and items without words are in no document.
+    """
+    named = _named(docs)
+    found = search_benchmark(_as_ids(named), read_corpus(spark, source_dir, "benchmark"), Workspace(spark, "leaks"))
+    return _without(named, found.where(F.size("hits") > 0)).drop("_corpus_row")
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    return mixed_documents(docs, mix_sources(docs))
+    """Documents as often as the mix of sources takes them, the last of each source cut short.
+
+    Equal rows count as one document. A null source is a source of its own. Texts without words add
+    nothing to a source and are left out.
+    """
+    named = _once(_named(docs))
+    return mixed_documents(named, mix_sources(_as_ids(named)), key="_corpus_row").drop("_corpus_row")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Place, length and checksum of every document in the token files."""
+    """Place, length and checksum of every document in the token files.
+
+    Rows are written in order of doc_id, those without one first; repeated rows get a record each, and a
+    null or empty text one with the end id alone.
+    """
     return read_records(write_records(docs, default_tokenizer(), Workspace(spark, "tokens")))
 
 

@@ -1,6 +1,6 @@
 """Find benchmark passages in a corpus with a distributed positional inverted index.
 
-The corpus is cut into shards of about four mebibytes of text. ``build_index`` stores
+The corpus is cut into shards of about a mebibyte of text. ``build_index`` stores
 one row per shard: its documents and, for every term, the ascending positions at
 which the term stands (its postings). A phrase is found in a shard by taking the
 postings of its rarest term there, moved back by the term's place in the phrase,
@@ -8,8 +8,9 @@ and intersecting them with those of the next rarest terms. Terms may also have t
 stand only near each other (``proximity_matches``).
 
 Benchmark phrases are handed to the tasks in blocks of ``BLOCK`` phrases, so what
-is broadcast is bounded whatever the benchmark's size; each block is held against
-every shard. The index is read once per block and no text is shuffled.
+is broadcast at a time is bounded whatever the benchmark's size; each block is held
+against every shard, and its hits are stored before the next block is sent. The index
+is read once per block and no text is shuffled.
 
 Words are runs of ASCII letters and digits and non-ASCII characters, A-Z lower-
 cased. Null or empty texts have no words: such documents are never hit and such
@@ -33,7 +34,7 @@ from kindred.llm.tables import Workspace, read_corpus
 #: Words of a window that counts as leaked.
 WINDOW = 10
 #: Bytes of text in a shard of the index, about; a longer document is a shard of its own.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 #: Phrases that one pass over the index looks for.
 BLOCK = 200_000
 _INDEX = "shard long, doc_ids array<long>, bounds array<long>, terms binary, ends binary, positions binary"
@@ -185,7 +186,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, within: int | None = None
     each of its words stands at most that many words from its rarest one, which
     is then the word that counts as hit.
     """
-    passes = [_search(index, some, within) for some in _blocks(phrases, block)] or [_search(index, [], within)]
+    passes = [_search(index, some, within).checkpoint(eager=True) for some in _blocks(phrases, block)] or [_search(index, [], within)]
     if len(passes) == 1:
         return passes[0].drop("shard", "place")
     every = passes[0]

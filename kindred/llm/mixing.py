@@ -94,14 +94,17 @@ def first_words(text: str, n: str) -> F.Column:
     return F.array_join(F.slice(F.regexp_extract_all(F.col(text), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0)), F.lit(1), F.col(n)), "")
 
 
-def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents of a mix: each as often as it is taken whole, then once in part if the cut runs through it."""
+def mixed_documents(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents of a mix: each as often as it is taken whole, then once in part if the cut runs through it.
+
+    ``key`` is the column of ``docs`` that names a row as doc_id does in ``mix``.
+    """
     cols = docs.columns
     taken = mix.where("taken > 0").select(
         F.col("doc_id").alias("_mixed_id"), F.col("size").alias("_mixed_size"), F.col("taken").alias("_mixed_words"))
     copies = F.sequence(F.lit(0), F.ceil(F.col("_mixed_words") / F.col("_mixed_size")) - 1)
     out = (
-        docs.join(taken, F.col("doc_id") == F.col("_mixed_id"))
+        docs.join(taken, F.col(key) == F.col("_mixed_id"))
         .withColumn("_mixed_copy", F.explode(copies))
         .withColumn("_mixed_rest", (F.col("_mixed_words") - F.col("_mixed_copy") * F.col("_mixed_size")).cast("int"))
         .withColumn("text", F.when(F.col("_mixed_rest") >= F.col("_mixed_size"), F.col("text")).otherwise(first_words("text", "_mixed_rest")))
