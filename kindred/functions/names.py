@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kindred.functions.patterns import ends_with_any, is_one_of, strings
 from kindred.sources.rules import NameRules
 
 VARIANT_SEPARATOR = "  "
@@ -46,18 +47,14 @@ def slugify(col: Column) -> Column:
     return F.regexp_replace(s, r"^-|-$", "")
 
 
-def _literal_map(pairs: Sequence[tuple[str, str]]) -> Column | None:
-    if not pairs:
-        return None
-    kv = []
-    for k, v in dict(pairs).items():
-        kv += [F.lit(k), F.lit(v)]
-    return F.create_map(*kv)
+def _with_override(df: DataFrame, col: str, overrides: dict[str, str]) -> DataFrame:
+    """Add _override, the value that ``overrides`` has for ``col``, null if none.
 
-
-def _lookup(pairs: Sequence[tuple[str, str]], key: Column) -> Column:
-    m = _literal_map(pairs)
-    return F.lit(None).cast("string") if m is None else F.try_element_at(m, key)
+    The rules are few enough to have been read to the driver, so Spark can send them to every task.
+    """
+    table = df.sparkSession.range(1).select(F.inline(F.arrays_zip(
+        strings(list(overrides)).alias("_name"), strings(list(overrides.values())).alias("_override"))))
+    return df.join(F.broadcast(table), F.col(col) == F.col("_name"), "left").drop("_name")
 
 
 def _with_parts(df: DataFrame, col: str) -> DataFrame:
@@ -88,7 +85,7 @@ def with_display_forms(df: DataFrame, col: str, prefixes: Sequence[str],
     plain = ~F.col("_has")
     degenerate = F.col("_has") & ((F.col("_base") == "") | (F.col("_variant") == ""))
     download = F.concat(F.col("_base"), F.lit(" ("), F.col("_variant"), F.lit(")"))
-    is_prefixed = F.col("_vfirst").isin(list(prefixes)) if prefixes else F.lit(False)
+    is_prefixed = is_one_of(F.col("_vfirst"), prefixes)
     return (
         parts.withColumn(download_out, F.when(plain, c).when(degenerate, strip_ws(c)).otherwise(download))
         .withColumn(
@@ -111,21 +108,18 @@ def with_variant_slug(df: DataFrame, col: str, rules: NameRules, out: str = "slu
     slugify(variant), or the base slug alone.
     """
     c = F.col(col)
-    parts = _with_parts(df, col)
+    overrides = {name: slug for name, slug in rules.overrides if slug is not None}
+    parts = _with_parts(_with_override(df, col, overrides), col)
     variant = F.col("_variant")
-    prefixes = [(p, tag) for p, tag in rules.prefixes if tag is not None]
-    patterns = [p for p, _ in prefixes]
-    is_prefixed = F.col("_vfirst").isin(patterns) if patterns else F.lit(False)
+    tags = {prefix: tag for prefix, tag in rules.prefixes if tag is not None}
+    is_prefixed = is_one_of(F.col("_vfirst"), tags)
     vwords = words(variant)
     rest = F.array_join(F.slice(vwords, 2, F.greatest(F.size(vwords) - 1, F.lit(0))), " ")
 
-    if rules.suffixes:
-        endings = F.array(*[F.lit(x) for x in rules.suffixes])
-        parts = parts.withColumn("_sfx", F.try_element_at(F.filter(endings, lambda x: variant.endswith(x)), F.lit(1)))
-        cut = strip_ws(variant.substr(F.lit(1), F.length(variant) - F.length(F.col("_sfx"))))
-        parts = parts.withColumn("_v1", F.when(F.col("_sfx").isNull(), variant).otherwise(cut))
-    else:
-        parts = parts.withColumn("_sfx", F.lit(None).cast("string")).withColumn("_v1", variant)
+    matching = F.filter(strings(rules.suffixes), lambda suffix: variant.endswith(suffix))
+    parts = parts.withColumn("_sfx", F.when(ends_with_any(variant, rules.suffixes), F.get(matching, F.lit(0))))
+    cut = strip_ws(variant.substr(F.lit(1), F.length(variant) - F.length(F.col("_sfx"))))
+    parts = parts.withColumn("_v1", F.when(F.col("_sfx").isNull(), variant).otherwise(cut))
     v1 = F.col("_v1")
     parts = parts.withColumn("_bfirst", first_word(F.col("_base"))).withColumn(
         "_v2",
@@ -137,13 +131,13 @@ def with_variant_slug(df: DataFrame, col: str, rules: NameRules, out: str = "slu
     combined = F.when(F.col("_vslug") == "", F.col("_bslug")).otherwise(
         F.concat(F.col("_bslug"), F.lit("-"), F.col("_vslug"))
     )
-    override = _lookup([(p, slug) for p, slug in rules.overrides if slug is not None], c)
-    by_prefix = F.concat(slugify(rest), F.lit("-"), _lookup(prefixes, F.col("_vfirst")))
+    tag = F.get(strings(list(tags.values())), (F.array_position(strings(list(tags)), F.col("_vfirst")) - 1).cast("int"))
+    by_prefix = F.concat(slugify(rest), F.lit("-"), tag)
     result = (
-        F.when(override.isNotNull(), override)
+        F.when(F.col("_override").isNotNull(), F.col("_override"))
         .when(~F.col("_has"), slugify(c))
         .when((F.col("_base") == "") | (variant == ""), slugify(c))
         .when(is_prefixed, by_prefix)
         .otherwise(combined)
     )
-    return parts.withColumn(out, result).drop(*_PARTS, "_sfx", "_v1", "_bfirst", "_v2", "_vslug", "_bslug")
+    return parts.withColumn(out, result).drop(*_PARTS, "_override", "_sfx", "_v1", "_bfirst", "_v2", "_vslug", "_bslug")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kindred import STATS
+from kindred.functions.patterns import any_of, strings
 
 # Listing-number ranges of the generations: inclusive upper bounds of
 # generations 1-8; numbers above the last bound are generation 9.
@@ -105,13 +106,8 @@ def distinct_keys(keys: DataFrame, key_col: str) -> DataFrame:
 
 def first_matching_pattern(col: Column, patterns: Sequence[str]) -> Column:
     """The first pattern (in the given order) that ``col`` contains literally; null if none."""
-    if not patterns:
-        return F.lit(None).cast("string")
-    expr = None
-    for p in patterns:
-        cond = col.contains(F.lit(p))
-        expr = F.when(cond, F.lit(p)) if expr is None else expr.when(cond, F.lit(p))
-    return expr
+    caught = F.filter(strings(patterns), lambda pattern: col.contains(pattern))
+    return F.when(contains_any(col, patterns), F.get(caught, F.lit(0)))
 
 
 def contains_any(col: Column, patterns: Sequence[str]) -> Column:
@@ -120,13 +116,7 @@ def contains_any(col: Column, patterns: Sequence[str]) -> Column:
     A null ``col`` gives false, so rows without a name are never excluded.
     An empty pattern list excludes nothing.
     """
-    if not patterns:
-        return F.lit(False)
-    hit = None
-    for p in patterns:
-        cond = col.contains(F.lit(p))
-        hit = cond if hit is None else (hit | cond)
-    return F.coalesce(hit, F.lit(False))
+    return F.coalesce(col.rlike(any_of(patterns)), F.lit(False))
 
 
 def exclude_substrings(df: DataFrame, name_col: str, patterns: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from kindred.functions import names as nm
 from kindred.operators import assets as ast
 from kindred.plans.catalogue import CATALOGUE_CTE, load_catalogue
 from kindred.plans.names import variant_slugs_sql
-from kindred.sources.files import optional_scan
+from kindred.sources.files import asset_scan, optional_scan
 from kindred.sources.rules import load_name_rules
 from kindred.sources.tables import SCHEMAS, read_table, table_path
 from kindred.sources.workspace import run_dir
@@ -166,6 +166,28 @@ def asset_data_uris(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def audit_image_folder(spark: SparkSession, source_dir: str, folder: str) -> DataFrame:
+    """Compares the image files of ``folder`` with the catalogue and the image store: a status per slug.
+
+    'missing': the catalogue has the slug, the folder no file; 'extra': there is a file but no such slug in
+    the catalogue; 'changed': the store's latest image of the slug has other bytes, or it has none; else
+    'same'. Images are compared by their SHA-256 and read where they lie, so none is moved.
+    """
+    print_of = F.sha2("content", 256)
+    files = asset_scan(spark, folder).select("slug", F.col("size").alias("file_bytes"), print_of.alias("file_print"))
+    newest = F.max_by("print", F.struct("stored_at", "file_id"))
+    stored = (
+        read_table(spark, source_dir, "stored_images").select("slug", "stored_at", "file_id", print_of.alias("print"))
+        .groupBy("slug").agg(newest.alias("stored_print"))
+    )
+    listed = catalogue_slugs(spark, source_dir).withColumn("listed", F.lit(True))
+    status = (
+        F.when(F.col("file_bytes").isNull(), "missing").when(F.col("listed").isNull(), "extra")
+        .when(F.col("file_print").eqNullSafe(F.col("stored_print")), "same").otherwise("changed")
+    )
+    return listed.join(files, "slug", "full").join(stored, "slug", "left").select("slug", status.alias("status"), "file_bytes")
+
+
 # Reference SQL (DuckDB dialect) over tables registered as views under their
 # own names; tests compare the Spark plans above with these.
 _REBASE = ("CASE WHEN {p} IS NULL OR {p} = '' THEN '' "

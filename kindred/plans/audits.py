@@ -1,14 +1,18 @@
-"""Checks of what people see missing: key-list entries that select nothing, searches that find nothing."""
+"""Checks of the catalogue: key-list entries that select nothing, entities that stand there twice, searches that find nothing."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kindred import STATS
 from kindred.functions import names as nm
 from kindred.operators import catalog as cat
-from kindred.plans.catalogue import CATALOGUE_CTE, ENTITY_KEY, load_catalogue
+from kindred.operators.ordering import dense_positions
+from kindred.plans.assets import failed_assets
+from kindred.plans.catalogue import CATALOGUE_CTE, ENTITY_KEY, load_catalogue, newest_kept_rows
+from kindred.plans.explorer import find_similar_entities, lookup_entity
 from kindred.plans.names import DISPLAY_NAMES_SQL, SQL_WHITE_SPACE, trim_sql
 from kindred.sources.rules import load_name_rules
 from kindred.sources.tables import read_table
@@ -55,6 +59,51 @@ def plain_form(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(name), r"(?U)\s+", " "))
 
 
+def normal_form(name: Column) -> Column:
+    """``plain_form`` of a name whose accents are composed, however they were written (Unicode NFC)."""
+    @F.pandas_udf("string")
+    def composed(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFC")
+
+    return plain_form(composed(name))
+
+
+def duplicate_entities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue entities that another entity repeats under a differently written name.
+
+    Entities with one number whose names have the same ``normal_form`` are one creature. The one with
+    the newest scrape stays (``keep_name``; the least name if several do), the others are listed,
+    with ``same_stats`` telling whether they can go without loss.
+    """
+    entities = newest_kept_rows(
+        read_table(spark, source_dir, "dex_entries"), read_table(spark, source_dir, "evolved_list"), load_name_rules(spark, source_dir))
+    stats = F.struct(*STATS)
+    creature = Window.partitionBy("dex_no", "plain").orderBy(F.desc("scraped_at"), "name")
+    return (
+        entities.withColumn("plain", normal_form(F.col("name")))
+        .select("dex_no", "name", stats.alias("stats"), F.first(F.struct("name", stats.alias("stats"))).over(creature).alias("keep"))
+        .where(F.col("name") != F.col("keep.name"))
+        .select("dex_no", "name", F.col("keep.name").alias("keep_name"), (F.col("stats") == F.col("keep.stats")).alias("same_stats"))
+    )
+
+
+def rank_missing_images(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue names without an image, those that users meet most often first.
+
+    ``searched`` counts searches that found the name, ``shown`` its places in all answers.
+    """
+    times = lambda rows, count: rows.groupBy("name").agg(F.count(F.lit(1)).alias(count))
+    met = F.col("searched") + F.col("shown")
+    missing = (
+        failed_assets(spark, source_dir)
+        .join(times(lookup_entity(spark, source_dir), "searched"), "name", "left")
+        .join(times(find_similar_entities(spark, source_dir), "shown"), "name", "left")
+        .fillna(0, ["searched", "shown"])
+    )
+    ranked = dense_positions(missing, [met.desc(), F.col("name")])
+    return ranked.select(F.col("position").cast("long").alias("position"), "name", "slug", "searched", "shown")
+
+
 def failed_searches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each searched name that the catalogue lacks, how often it was searched, and why it found nothing.
 
@@ -132,3 +181,15 @@ SELECT f.name, f.searches,
             ELSE 'unknown' END AS reason,
        p.suggestion
 FROM failed f LEFT JOIN spellings p ON p.plain = {_plain_sql('f.name')}"""
+
+DUPLICATE_ENTITIES_SQL = "WITH" + CATALOGUE_CTE + f""",
+newest AS (
+    SELECT c.*, (SELECT max(scraped_at) FROM dex_entries e WHERE e.dex_no = c.dex_no AND e.name = c.name
+                 AND {" AND ".join(f"e.{s} IS NOT NULL" for s in STATS)}) AS scraped_at,
+           {_plain_sql('nfc_normalize(c.name)')} AS plain
+    FROM catalogue c
+), kept AS (
+    SELECT * FROM newest QUALIFY row_number() OVER (PARTITION BY dex_no, plain ORDER BY scraped_at DESC, name) = 1
+)
+SELECT n.dex_no, n.name, k.name AS keep_name, {" AND ".join(f"n.{s} = k.{s}" for s in STATS)} AS same_stats
+FROM newest n JOIN kept k ON n.dex_no = k.dex_no AND n.plain = k.plain WHERE n.name <> k.name"""

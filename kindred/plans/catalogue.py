@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kindred import STATS
 from kindred.operators import catalog as cat
 from kindred.sources.rules import NameRules, load_name_rules
 from kindred.sources.tables import read_table
-from kindred.sources.workspace import run_dir, shared_dir
+from kindred.sources.workspace import run_dir
 
 CATALOGUE_COLUMNS = ("dex_no", "name", "types", "total", *STATS, "generation")
 ENTITY_KEY = ("dex_no", "name")
@@ -36,13 +36,18 @@ def _with_generation(entities: DataFrame) -> DataFrame:
 
 
 def catalogue_from_frames(listing: DataFrame, key_list: DataFrame, rules: NameRules, *ties: str) -> DataFrame:
-    """The clean catalogue, lazily, from listing rows, a key list and the name rules.
+    """The clean catalogue, lazily, from listing rows, a key list and the name rules."""
+    return _with_generation(newest_kept_rows(listing, key_list, rules, *ties))
+
+
+def newest_kept_rows(listing: DataFrame, key_list: DataFrame, rules: NameRules, *ties: str) -> DataFrame:
+    """The listing row behind every catalogue entity.
 
     Both filters look at the entity key only, so they run before the dedupe
     and its shuffle carries no row that they drop.
     """
     kept = cat.exclude_substrings(cat.semi_join_keys(listing, key_list, "dex_no"), "name", rules.excludes)
-    return _with_generation(entities_from_listing(kept, *ties))
+    return entities_from_listing(kept, *ties)
 
 
 def load_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,30 +109,50 @@ def build_catalogue(spark: SparkSession, source_dir: str, out_dir: str | None =
     """Build and write the catalogue, its quarantine, exclusion audit and stage counts.
 
     Writes under ``out_dir`` (a fresh folder in the shared checkpoint folder by
-    default): ``catalogue/`` (overwritten), ``quarantine/``, ``excluded/`` and
+    default): ``quarantine/``, ``keys/``, ``entities/`` (those on the key list, with
+    the pattern that excludes them), ``excluded/``, ``catalogue/`` and
     ``stage_counts/``. Returns the catalogue as read back from storage, so later
     steps start from the written table rather than re-running the lineage.
+
+    The jobs that write the tables count their rows as these pass. Every count is
+    taken in a job's last stage, where Spark counts each partition once, even
+    if a lost executor's tasks run again. As all entities are to be counted,
+    the newest rows are found before the key list is applied.
     """
     out_dir = out_dir or run_dir(spark, "catalogue")
     listing = read_table(spark, source_dir, "dex_entries")
-    key_list = read_table(spark, source_dir, "evolved_list")
     rules = load_name_rules(spark, source_dir)
+    counts: dict[str, int] = {}
+
+    def write(rows: DataFrame, name: str, kept: Column | None = None, **stages: Column) -> DataFrame:
+        """Writes the ``kept`` ones of ``rows``, counting ``stages`` over all of them."""
+        if stages:
+            seen = Observation()
+            rows = rows.observe(seen, *(F.coalesce(n, F.lit(0)).alias(stage) for stage, n in stages.items()))
+        path = os.path.join(out_dir, name)
+        (rows if kept is None else rows.where(kept)).write.mode("overwrite").parquet(path)
+        if stages:
+            counts.update(seen.get)
+        return spark.read.parquet(path)
 
-    listing.where(cat.quarantine_mask()).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "quarantine")
-    )
-    shared_dir(spark)
-    entities = entities_from_listing(cat.semi_join_keys(listing, key_list, "dex_no")).checkpoint(eager=True)
-    cat.excluded_rows(entities, "name", rules.excludes).select(
-        "dex_no", "name", "pattern"
-    ).write.mode("overwrite").parquet(os.path.join(out_dir, "excluded"))
-    catalogue = _with_generation(cat.exclude_substrings(entities, "name", rules.excludes))
-    path = os.path.join(out_dir, "catalogue")
-    catalogue.write.mode("overwrite").parquet(path)
-    stage_counts_from_frames(listing, key_list, rules).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "stage_counts")
+    bad = cat.quarantine_mask()
+    write(listing, "quarantine", bad, listing_rows=F.count(F.lit(1)), quarantined=F.count_if(bad))
+    listed = read_table(spark, source_dir, "evolved_list").groupBy("dex_no").agg(F.count(F.lit(1)).alias("n"))
+    numbered = F.col("dex_no").isNotNull()
+    keys = write(listed, "keys", numbered, key_list_rows=F.sum("n"), distinct_keys=F.count_if(numbered))
+
+    final_stage = F.col("key").isNotNull()
+    entities = (
+        entities_from_listing(listing).join(keys.select(F.col("dex_no").alias("key")), F.col("dex_no") == F.col("key"), "left")
+        .withColumn("pattern", cat.first_matching_pattern(F.col("name"), rules.excludes))
     )
-    return spark.read.parquet(path)
+    entities = write(
+        entities, "entities", final_stage, entities=F.count(F.lit(1)), after_key_filter=F.count_if(final_stage),
+        excluded=F.count_if(final_stage & F.col("pattern").isNotNull()))
+    write(entities.where("pattern IS NOT NULL").select("dex_no", "name", "pattern"), "excluded")
+    catalogue = write(_with_generation(entities.where("pattern IS NULL")), "catalogue", final=F.count(F.lit(1)))
+    write(spark.createDataFrame(list(counts.items()), "stage string, n long"), "stage_counts")
+    return catalogue
 
 
 def validate_entries(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,13 +4,19 @@
 previous manifest): a missing path reads as an empty DataFrame with the given
 schema, while any other read error still fails. ``asset_scan`` lists and reads
 image files with Spark's ``binaryFile`` source, so the bytes are read by the
-executors in parallel and never pass through the driver.
+executors in parallel and never pass through the driver. ``asset_sink`` writes
+such a folder, again on the executors.
 """
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,10 +39,46 @@ def optional_scan(spark: SparkSession, path: str, schema: T.StructType | str, fm
         raise
 
 
+#: Characters of a slug that go into one file or folder name; file systems take 255 bytes.
+NAME_PIECE = 200
+
+
+def asset_file(slug: Column, extension: str = ".png") -> Column:
+    """Where a folder keeps the image of ``slug``: under its own name, escaped where a file can't have it.
+
+    Of a long slug all pieces but the last are folders, whose names end in ``~``.
+    """
+    escaped = F.url_encode(slug)
+    for mark, code in (("+", "%20"), (".", "%2E"), ("_", "%5F"), ("*", "%2A")):  # Spark takes names that begin with . or _ for hidden
+        escaped = F.replace(escaped, F.lit(mark), F.lit(code))
+    pieces = F.regexp_replace(escaped, f"(.{{{NAME_PIECE}}})(?=.)", "$1~/")
+    return F.concat(F.when(escaped == "", F.lit("~")).otherwise(pieces), F.lit(extension))
+
+
+def asset_sink(images: DataFrame, folder: str) -> int:
+    """Writes every row of ``images`` (slug, content) as a file under ``folder``; returns how many.
+
+    ``folder`` must be one that Arrow can open on the executors. A task that runs again writes the same files again.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for file, content in zip(batch.column("file").to_pylist(), batch.column("content"), strict=True):
+                path = f"{root}/{file}"
+                system.create_dir(os.path.dirname(path), recursive=True)
+                with system.open_output_stream(path, compression=None) as out:
+                    out.write(content.as_buffer() if content.is_valid else b"")
+            yield pa.RecordBatch.from_pydict({"n": pa.array([len(batch)], pa.int64())})
+
+    files = images.where(F.col("slug").isNotNull()).select(asset_file(F.col("slug")).alias("file"), "content")
+    return files.mapInArrow(write, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
 def asset_scan(spark: SparkSession, folder: str, glob: str = "*.png", extension: str = ".png") -> DataFrame:
     """(slug, path, content, size, modified) for every file under ``folder`` matching ``glob``.
 
-    The slug is the file name without ``extension``.
+    The slug is the file name without ``extension``, as ``asset_file`` gives it. Spark's reader passes over
+    empty files, so these are added from its list of files, without a time.
     """
     files = (
         spark.read.format("binaryFile")
@@ -44,8 +86,14 @@ def asset_scan(spark: SparkSession, folder: str, glob: str = "*.png", extension:
         .option("recursiveFileLookup", "true")
         .load(folder)
     )
-    name = F.regexp_extract(F.col("path"), r"([^/]+)$", 1)
-    slug = F.when(name.endswith(extension), name.substr(F.lit(1), F.length(name) - len(extension))).otherwise(name)
+    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
+    same = lambda uri: F.regexp_replace(uri, ":/+", ":/")  # local paths come with one slash or three
+    empty = listed.join(files.select("_metadata.file_path"), same("uri") == same("file_path"), "left_anti").select(
+        F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("path"), F.lit(b"").alias("content"), F.lit(0).cast("long").alias("length"))
+    files = files.unionByName(empty, allowMissingColumns=True)
+    file = F.regexp_extract(F.col("path"), r"((?:[^/]*~/)*[^/]+)$", 1)
+    name = F.regexp_replace(F.when(file.endswith(extension), file.substr(F.lit(1), F.length(file) - len(extension))).otherwise(file), "~/?", "")
+    slug = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
     return files.select(
         slug.alias("slug"),
         F.col("path"),

@@ -1,9 +1,9 @@
 """Small configuration tables: name rules and segment profiles.
 
-These are rule tables maintained by people (tens of rows), not data that grows
-with the catalogue. They are read to the driver once and turned into column
-expressions; the readers refuse tables beyond a fixed bound, so a mistaken
-join of a large table here fails instead of flooding the driver.
+These are rule tables maintained by people, not data that grows with the
+catalogue. They are read to the driver once and turned into expressions that
+work with hundreds of thousands of rules. A table of over a million rows is no
+such table, so reading one here by mistake fails instead of flooding the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kindred import STATS
 from kindred.sources.tables import read_table
 
-MAX_RULE_ROWS = 10_000
+MAX_RULE_ROWS = 1_000_000
 
 
 def _bounded_collect(df: DataFrame, what: str) -> list:

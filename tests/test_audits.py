@@ -8,11 +8,12 @@ import pytest
 
 from conftest_data import data_dir, duck_for
 from frames import assert_same_rows, spark_rows
-from kindred.plans import assets, audits, history, projection, publish, segments
+from kindred.plans import assets, audits, explorer, history, projection, publish, segments
 
 CASES = [
     (audits.audit_key_list, audits.AUDIT_KEY_LIST_SQL),
     (audits.failed_searches, audits.FAILED_SEARCHES_SQL),
+    (audits.duplicate_entities, audits.DUPLICATE_ENTITIES_SQL),
     (history.segment_history, history.SEGMENT_HISTORY_SQL),
 ]
 
@@ -54,3 +55,18 @@ def test_explorer_table_before_the_first_image_run(spark, tmp_path):
     got = publish.explorer_catalogue(spark, str(source), str(tmp_path))
     assert got.count() == segments.assign_clusters(spark, str(source)).count()
     assert got.where("image IS NOT NULL").count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_missing_images_by_how_often_they_are_met(spark, which):
+    d = data_dir(which)
+    got = audits.rank_missing_images(spark, d).toPandas().sort_values("position")
+    failed = assets.failed_assets(spark, d).toPandas()
+    assert set(zip(got["name"], got["slug"])) == set(zip(failed["name"], failed["slug"])) and len(got) == len(failed)
+    found = explorer.lookup_entity(spark, d).toPandas()["name"].value_counts()
+    shown = explorer.find_similar_entities(spark, d).toPandas()["name"].value_counts()
+    keys = []
+    for r in got.itertuples():
+        assert (r.searched, r.shown) == (found.get(r.name, 0), shown.get(r.name, 0))
+        keys.append((-r.searched - r.shown, r.name))
+    assert keys == sorted(keys) and list(got["position"]) == list(range(1, len(got) + 1))

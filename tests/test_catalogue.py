@@ -62,6 +62,24 @@ def test_exclude_is_literal_and_keeps_null(spark):
     assert cat.exclude_substrings(df, "name", []).count() == 6
 
 
+def test_many_patterns(spark):
+    patterns = [f"Gear {k}!" for k in range(100_000)] + ["Rod", "Rod Long", "+.", "é\n"]
+    df = spark.createDataFrame([(n,) for n in ("a Gear 99999! b", "Gear 99999", "Rod Long", "x+.", "xx.", "é\n", None)], "name string")
+    got = {r["name"]: r["pattern"] for r in cat.excluded_rows(df, "name", patterns).collect()}
+    assert got == {"a Gear 99999! b": "Gear 99999!", "Rod Long": "Rod", "x+.": "+.", "é\n": "é\n"}
+    assert cat.exclude_substrings(df, "name", patterns).count() == 3
+
+
+@pytest.mark.parametrize("which", SETS)
+def test_build_counts_its_stages_while_writing(spark, which, tmp_path):
+    d = data_dir(which)
+    built = C.build_catalogue(spark, d, str(tmp_path))
+    assert_same_rows(spark_rows(built), spark_rows(C.load_catalogue(spark, d)))
+    assert_same_rows(spark_rows(spark.read.parquet(f"{tmp_path}/stage_counts")), spark_rows(C.stage_counts(spark, d)))
+    gone = spark.read.parquet(f"{tmp_path}/excluded").join(built, ["dex_no", "name"], "left_anti")
+    assert gone.count() == spark.read.parquet(f"{tmp_path}/entities").where("pattern IS NOT NULL").count()
+
+
 def test_semi_join_never_multiplies(spark):
     left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "dex_no bigint, name string")
     right = spark.createDataFrame([(1,), (1,), (3,), (None,)], "dex_no bigint")

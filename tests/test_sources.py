@@ -8,7 +8,7 @@ import tempfile
 from conftest_data import data_dir
 from kindred.operators.catalog import preview_rows, rename_columns
 from kindred.plans import explorer as X
-from kindred.sources.files import asset_scan, optional_scan
+from kindred.sources.files import asset_scan, asset_sink, optional_scan
 
 
 def test_optional_scan_missing_is_empty(spark):
@@ -31,6 +31,15 @@ def test_asset_scan_reads_files(spark):
     assert rows == {"rod-long": b"\x89PNG-a", "cafe": b"\x89PNG-bb"}
 
 
+def test_any_slug_finds_its_file_again(spark, tmp_path):
+    # Invented slugs that no file could have as they are.
+    slugs = ["", ".", "..", "_hidden", "a/b", "a b+c%d", "~tilde~", "long-" * 150, "é" * 90, "x" * 200, "x" * 201, "*.png", "plain"]
+    images = spark.createDataFrame([(s, s.encode()) for s in slugs] + [(None, b"x"), ("no-bytes", None)], "slug string, content binary")
+    assert asset_sink(images, str(tmp_path / "images")) == len(slugs) + 1
+    got = {r["slug"]: bytes(r["content"]) for r in asset_scan(spark, str(tmp_path / "images")).collect()}
+    assert got == {s: s.encode() for s in slugs} | {"no-bytes": b""}
+
+
 def test_rename_and_preview(spark):
     df = spark.createDataFrame([(3, 1, 2)], ["#", "Sp. Atk", "HP"])
     out = rename_columns(df, {"Sp. Atk": "sp_atk", "Missing": "x"}, positions={0: "dex_no", 9: "y"})
