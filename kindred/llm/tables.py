@@ -29,3 +29,8 @@ class Workspace:
         path = os.path.join(self.path, name)
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def discard(self) -> None:
+        """Deletes the folder, which is this run's own, once nothing reads its tables any more."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
