@@ -35,7 +35,7 @@ START_BATCH = -1
 
 
 def stream_image_sync(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                      max_files_per_trigger: int = 1) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the streaming sync over the responses available now; return the current manifest."""
     out_dir = out_dir or run_dir(spark, "stream-image-sync")
     outcomes_path = os.path.join(out_dir, "outcomes")
