@@ -52,10 +52,10 @@ def test_upsert_survives_restart_and_late_rows(spark):
     src = data_dir("odd")
     root, pending = _split_source(src, "dex_entries", 4, 2)
     out = "file://" + tempfile.mkdtemp(prefix="kindred-upsert-")  # a URI, as on a cluster
-    SJ.upsert_catalogue(spark, root, out_dir=out)
+    SJ.upsert_catalogue(spark, root, out_dir=out, max_files_per_trigger=1)
     _add(pending)
-    got = spark_rows(SJ.upsert_catalogue(spark, root, out_dir=out))
-    SJ.upsert_catalogue(spark, root, out_dir=out)
+    got = spark_rows(SJ.upsert_catalogue(spark, root, out_dir=out, max_files_per_trigger=1))
+    SJ.upsert_catalogue(spark, root, out_dir=out, max_files_per_trigger=1)
     again = spark_rows(SJ.catalogue_table(spark, out))
     listing = spark.read.parquet(os.path.join(src, "dex_entries.parquet")).where("name is not null")
     expected = spark_rows(cat.latest_per_key(listing, ["dex_no", "name"], "scraped_at"))
@@ -67,9 +67,9 @@ def test_stream_scoring_matches_batch(spark):
     src = data_dir("sf0.01")
     root, pending = _split_source(src, "score_requests", 3, 1)
     out = "file://" + tempfile.mkdtemp(prefix="kindred-score-")  # a URI, as on a cluster
-    SJ.stream_scoring(spark, root, out_dir=out)
+    SJ.stream_scoring(spark, root, out_dir=out, max_files_per_trigger=1)
     _add(pending)
-    got = spark_rows(SJ.stream_scoring(spark, root, out_dir=out))
+    got = spark_rows(SJ.stream_scoring(spark, root, out_dir=out, max_files_per_trigger=1))
     expected = spark_rows(CF.score_new_entities(spark, src))
     assert_same_rows(got, expected)
 
@@ -78,9 +78,9 @@ def test_stream_answers_match_batch(spark):
     src = data_dir("sf0.01")
     root, pending = _split_source(src, "search_log", 3, 2)
     out = "file://" + tempfile.mkdtemp(prefix="kindred-answers-")  # a URI, as on a cluster
-    SJ.stream_similarity_answers(spark, root, out_dir=out)
+    SJ.stream_similarity_answers(spark, root, out_dir=out, max_files_per_trigger=1)
     _add(pending)
-    got = spark_rows(SJ.stream_similarity_answers(spark, root, out_dir=out))
+    got = spark_rows(SJ.stream_similarity_answers(spark, root, out_dir=out, max_files_per_trigger=1))
     expected = spark_rows(X.find_similar_entities(spark, src))
     assert_same_rows(got, expected)
 
@@ -94,12 +94,19 @@ def test_stream_image_sync_matches_batch(spark):
     for t in ("stored_images",):
         shutil.copy(os.path.join(src, f"{t}.parquet"), os.path.join(root, f"{t}.parquet"))
     out = "file://" + tempfile.mkdtemp(prefix="kindred-imgsync-")
-    stream_image_sync(spark, root, out_dir=out)
+    stream_image_sync(spark, root, out_dir=out, max_files_per_trigger=1)
     _add(pending)
-    got = spark_rows(stream_image_sync(spark, root, out_dir=out))
+    got = spark_rows(stream_image_sync(spark, root, out_dir=out, max_files_per_trigger=1))
     expected = spark_rows(A.entity_image_manifest(spark, src).select(*A.MANIFEST_COLUMNS))
     assert_same_rows(got, expected)
     store = spark.read.parquet(os.path.join(out, "store"))
     assert store.count() == store.select("slug").distinct().count()
     stored = {r["slug"] for r in store.select("slug").collect()}
     assert set(got.loc[got["status"] == "ok", "slug"]) <= stored
+
+
+def test_small_files_share_a_batch(spark):
+    root, _ = _split_source(data_dir("odd"), "dex_entries", 4, 4)
+    out = tempfile.mkdtemp(prefix="kindred-batches-")
+    assert SJ.upsert_catalogue(spark, root, out_dir=out).count() > 0
+    assert [f for f in os.listdir(os.path.join(out, "changes")) if f.startswith("batch_id=")] == ["batch_id=0"]
