@@ -70,3 +70,15 @@ def test_nothing_to_find(table, indexes):
     empty = NeighborIndex.build(table.limit(0), features=FEATURES, scale=SCALE, key=["id"], most=3)
     assert empty.search(table, query_key=["id"], k=3).count() == 0
     assert indexes[0].search(table.limit(0), query_key=["id"], k=3).count() == 0
+
+
+def test_queries_of_a_page_travel_together(spark):
+    draw = np.random.default_rng(5)
+    points = spark.createDataFrame([(i, *map(float, draw.normal(size=3))) for i in range(6000)], "id long, x double, y double, z double")
+    index = NeighborIndex.build(points, features=FEATURES, scale=SCALE, key=["id"], most=5, page_rows=100)
+    packs, reached = [], index._reached
+    index._reached = lambda *a, **k: packs.append(reached(*a, **k)) or packs[-1]
+    near = index.nearest(points, query_key=["id"], k=5)
+    assert near.where("size(near) = 5 AND near[0].member.id = id AND near[0].distance = 0").count() == 6000
+    pages = index.pages.count()
+    assert packs[1].count() < 8 * pages  # the first visit; a pack for each page and task would be far more
