@@ -54,3 +54,10 @@ def test_neighbor_table_rows_follow_searches(spark):
     shown = X.find_similar_entities(spark, d).toPandas()
     assert len(table) == len(shown)
     assert table[["hp", "display_name"]].notna().all().all()
+
+
+def test_images_are_spread_over_folders(spark, tmp_path):
+    images = spark.range(60).selectExpr("concat('slug-', id) AS slug", "encode(cast(id AS string), 'UTF-8') AS content")
+    assert asset_sink(images, str(tmp_path / "images")) == 60
+    assert len(os.listdir(tmp_path / "images")) > 20
+    assert {r["slug"] for r in asset_scan(spark, str(tmp_path / "images")).select("slug").collect()} == {f"slug-{k}" for k in range(60)}
