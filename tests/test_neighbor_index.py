@@ -82,3 +82,11 @@ def test_queries_of_a_page_travel_together(spark):
     assert near.where("size(near) = 5 AND near[0].member.id = id AND near[0].distance = 0").count() == 6000
     pages = index.pages.count()
     assert packs[1].count() < 8 * pages  # the first visit; a pack for each page and task would be far more
+
+
+def test_few_rows_choose_the_borders(spark, table, rows, monkeypatch):
+    monkeypatch.setattr("kindred.operators.neighbor_index.SAMPLE_ROWS", 40)
+    index = NeighborIndex.build(table, features=FEATURES, scale=SCALE, key=["id"], extra=["name"], most=4, page_rows=16, cell_rows=150)
+    assert index.cells.count() > 3
+    got = index.search(table, query_key=["id"], k=3, not_self=[("id", "id")]).collect()
+    _check(got, rows, lambda row: _nearest(rows, row[3:], 3, lambda part: True, row[0]))
