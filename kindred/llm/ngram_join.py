@@ -1,24 +1,20 @@
 """Join documents whose sets of word n-grams have a high Jaccard similarity.
 
-The sets form a sparse matrix of documents by n-grams, and the overlaps of all
-pairs are its product with itself. Only the part that can reach the threshold is
-computed:
+The sets form a sparse matrix of documents by n-grams. Few n-grams part two similar
+sets, so documents are compared only where whole groups of n-grams agree:
 
 1. Documents with equal sets are one row (``fingerprints``).
-2. Two similar sets share an n-gram among the rarest tenth of each, so only these
-   entries are multiplied, in blocks of columns that a hash of the n-gram deals
-   out. Rarity comes from a sketch of fixed size that counts all documents.
-3. Overlap counts are summed per pair with the places of the last shared entry.
-   What lies behind these places bounds the whole overlap; pairs whose bound is
-   below what their sizes require go.
-4. The others are counted over their whole sets.
-
-A column shared by many near copies would give all their pairs. So every row is
-first multiplied with the column's smallest row only, then with a few others that
-a hash picks (``PIVOTS``); the links found join most of them. A last pass takes
-just the pairs that no links connect yet and whose bitmaps don't rule a link out
-(``_can_link``). Every link between different components is still found, so
-components are exact.
+2. A hash deals each set's n-grams out over more parts than n-grams may part it from
+   a similar set, so similar sets have parts in common. Each set is filed under its
+   fullest parts, as many as it takes for one of them to be common (``Parts``).
+3. Rows filed under the same part are candidates, unless their sizes or bitmaps rule
+   a link out (``_can_link``). The others are counted over their whole sets.
+
+A part that many near copies hold would give all their pairs. So every row is first
+compared with one other row only, of those that come first in its parts; then with
+others that a hash picks (``PIVOTS``). The links found join most near copies. A last
+pass takes just the pairs that no links connect yet. Every link between different
+components is still found, so components are exact.
 
 Words are runs of non-blank characters, A-Z lower-cased. A document of fewer
 than ``n`` words has one n-gram, all of them; one without words, or with a null
@@ -41,11 +37,9 @@ from kindred.llm.tables import Workspace, read_corpus
 N = 3
 #: Linked are sets whose intersection is at least this percentage of their union.
 PERCENT = 90
-#: Counters of the sketch of document frequencies.
-COUNTERS = 1 << 21
 #: 64-bit numbers in a set's bitmap.
 BITMAP = 8
-#: Rows per column, besides the smallest, with which all others are compared before all pairs are.
+#: Rows per part, besides the first, with which others are compared before all pairs are.
 PIVOTS = 2
 
 
@@ -67,82 +61,99 @@ def _sets(texts: Texts, hasher: Hasher, n: int) -> tuple[np.ndarray, np.ndarray]
     return grams[new], np.searchsorted(of[new], np.arange(texts.n + 1))
 
 
-def document_frequencies(texts: DataFrame, n: int = N, counters: int = COUNTERS) -> np.ndarray:
-    """A level per counter, higher for n-grams that more documents hold; counters are shared by hash."""
-    block = counters // 64
+class Parts:
+    """Names parts of n-gram sets such that any two similar, unequal sets have a name in common.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, hasher = np.zeros(counters, "<u4"), Hasher(lower=True)
-        for batch in pieces(batches):
-            grams, _ = _sets(Texts(batch.column("text")), hasher, n)
-            seen += np.bincount((grams % np.uint64(counters)).astype(np.int64), minlength=counters).astype("<u4")
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(64), pa.int32()), pa.array([seen[k * block : (k + 1) * block].tobytes() for k in range(64)])], ["block", "counts"])
-
-    def add(table: pa.Table) -> pa.Table:
-        sums = sum(np.frombuffer(x.as_py(), "<u4").astype(np.float64) for x in table.column("counts"))
-        levels = np.floor(4 * np.log2(sums + 1)).astype(np.uint8)
-        return pa.table([table.column("block")[:1], pa.array([levels.tobytes()])], ["block", "levels"])
-
-    rows = texts.select("text").mapInArrow(count, "block int, counts binary").groupBy("block").applyInArrow(add, "block int, levels binary").collect()
-    levels = np.zeros(counters, np.uint8)
-    for row in rows:
-        levels[row["block"] * block : (row["block"] + 1) * block] = np.frombuffer(row["levels"], np.uint8)
-    return levels
-
-
-def fingerprints(texts: DataFrame, levels: np.ndarray, n: int = N, percent: int = PERCENT) -> DataFrame:
-    """Per document its set's size, fingerprint and rarest n-grams, as many as a similar set must share one of."""
-    shipped = texts.sparkSession.sparkContext.broadcast(levels)
+    Sets are dealt out by size classes: over the same parts as the sets of their own
+    class, and of the next one where a similar set may belong to it. Where two sets
+    differ by d n-grams, all but d parts are equal. Of these, the one that comes last
+    in an order by content has all the others before it, in both sets. So a set may
+    leave out its first parts, which hold the fewest n-grams and say the least.
+    """
 
+    def __init__(self, percent: int):
+        edges = [1]
+        while edges[-1] < 1 << 40:
+            edges.append(max(edges[-1] + 1, edges[-1] * 3 // 2))
+        self.percent, self.edges = percent, np.array(edges)
+        # a tenth more parts than needed, so that those with next to nothing in them can be left out
+        self.number = self._apart(self.edges[1:] - 1, self.edges[1:] - 1) * 11 // 10 + 3
+
+    def _apart(self, size: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """By how many n-grams two similar sets of these sizes differ at most."""
+        return (size + other) * (100 - self.percent) // (100 + self.percent)
+
+    def __call__(self, grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The names of all sets' parts, set by set, and how many each set has."""
+        sizes = np.diff(bounds)
+        own = np.searchsorted(self.edges, sizes, side="right") - 1
+        of, spread = np.repeat(np.arange(len(sizes)), sizes), mix(grams ^ np.uint64(3))
+        content, names, owners = mix(grams ^ np.uint64(4)), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        step = 0
+        while True:
+            size_class = own + step
+            member = (sizes > 0) & (100 * sizes >= self.percent * self.edges[size_class])
+            if not member.any():
+                break
+            apart = self._apart(sizes, np.minimum(100 * sizes // self.percent, self.edges[size_class + 1] - 1))
+            member &= apart > 0  # sets that can't differ are equal
+            number = np.where(member, self.number[size_class], 0)
+            begin = np.cumsum(number) - number
+            here = member[of]
+            slot = begin[of[here]] + (spread[here] % number[of[here]].astype(np.uint64)).astype(np.int64)
+            total = int(number.sum())
+            owner = np.repeat(np.arange(len(sizes)), number)
+            held = np.bincount(slot, minlength=total)
+            halves = [np.bincount(slot, weights=half.astype(np.float64), minlength=total).astype(np.uint64)
+                      for half in (content[here] & np.uint64(0xFFFFFFFF), content[here] >> np.uint64(32))]
+            place = np.arange(total) - begin[owner]
+            name = mix(mix(halves[0] + (halves[1] << np.uint64(32))) + (size_class[owner].astype(np.uint64) << np.uint64(40)) + place.astype(np.uint64))
+            order = np.lexsort((name, held, owner))
+            kept = order[place >= (number - apart - 1)[owner]]
+            names.append(name[kept])
+            owners.append(owner[kept])
+            step += 1
+        owner = np.concatenate(owners)
+        return np.concatenate(names)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(sizes))
+
+
+def fingerprints(texts: DataFrame, n: int = N, percent: int = PERCENT) -> DataFrame:
+    """Per document its set's size, fingerprint, bitmap and the parts under which it is filed."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, hasher = shipped.value, Hasher(lower=True)
+        hasher, parts = Hasher(lower=True), Parts(percent)
         for batch in pieces(batches):
             grams, bounds = _sets(Texts(batch.column("text")), hasher, n)
             sizes = np.diff(bounds)
             of = np.repeat(np.arange(len(sizes)), sizes)
-            level = levels[(grams % np.uint64(len(levels))).astype(np.int64)]
-            bit = mix(grams ^ np.uint64(3)) % np.uint64(64 * BITMAP)
+            bit = mix(grams ^ np.uint64(5)) % np.uint64(64 * BITMAP)
             odd = np.bincount(of * 64 * BITMAP + bit.astype(np.int64), minlength=len(sizes) * 64 * BITMAP) & 1
             bitmap = np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
-            order = np.lexsort((grams, level, of))
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(grams ^ np.uint64(salt)))]) for salt in (1, 2)]
             prints = [(s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums]
-            kept = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
-            rare = order[np.arange(len(grams)) - bounds[of] < kept[of]]
+            names, counts = parts(grams, bounds)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), *(pa.array(p) for p in prints),
-                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(kept)]), pa.int32()), pa.array(grams[rare].view(np.int64))),
+                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(names.view(np.int64))),
                  pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * BITMAP, pa.int32()), pa.array(bitmap))],
-                ["doc_id", "size", "print_a", "print_b", "rare", "bitmap"])
+                ["doc_id", "size", "print_a", "print_b", "parts", "bitmap"])
 
-    return texts.mapInArrow(measure, "doc_id long, size long, print_a long, print_b long, rare array<long>, bitmap array<long>")
+    return texts.mapInArrow(measure, "doc_id long, size long, print_a long, print_b long, parts array<long>, bitmap array<long>")
 
 
 def _can_link(percent: int) -> Column:
-    """False where the bitmaps of ``a`` and ``b`` show that the sets differ too much.
+    """False where the sizes or bitmaps of ``a`` and ``b`` show that the sets differ too much.
 
     A bit is the parity of the n-grams that fall on it, so every bit in which two
     bitmaps differ stands for at least one n-gram that only one of the sets has.
     """
     apart = sum((F.bit_count(F.col("a_bitmap")[k].bitwiseXOR(F.col("b_bitmap")[k])) for k in range(BITMAP)), F.lit(0))
-    return apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
-
-
-def _needed(size: Column, other: Column, percent: int) -> Column:
-    """The least overlap of two similar sets of these sizes."""
-    return F.ceil(percent * (size + other) / (100 + percent))
+    sizes = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
+    return sizes & (apart * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent))
 
 
-def _promising(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose overlap can reach what their sizes need, from products (a, a_size, a_place, b, b_size, b_place)."""
-    last = lambda side: F.col(f"{side}_size") - 1 - F.max(f"{side}_place")
-    return (
-        entries.where((F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent))
-        .groupBy("a", "b", "a_size", "b_size").agg((F.count("*") + F.least(last("a"), last("b"))).alias("bound"))
-        .where(F.col("bound") >= _needed(F.col("a_size"), F.col("b_size"), percent))
-        .select("a", "b", "a_size", "b_size")
-    )
+def _one_each(pairs: DataFrame) -> DataFrame:
+    """For each ``a`` the ``b`` with which it has most parts in common, from a row per common part."""
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
 
 
 def _links(pairs: DataFrame, texts: DataFrame, workspace: Workspace, name: str, n: int, percent: int) -> DataFrame:
@@ -178,56 +189,54 @@ def _links(pairs: DataFrame, texts: DataFrame, workspace: Workspace, name: str,
 
 
 def _open_entries(shared: DataFrame, rows: DataFrame, components: DataFrame) -> DataFrame:
-    """The entries of columns whose rows aren't in one component yet, with component and bitmap."""
+    """The entries of parts whose rows aren't in one component yet, with component and bitmap."""
     labelled = shared.join(components, F.col("row") == F.col("member"), "left").select(
-        "column", "row", "size", "place", F.coalesce("component", "row").alias("component"))
-    mixed = labelled.groupBy(F.col("column").alias("mixed")).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        "part", "row", "size", F.coalesce("component", "row").alias("component"))
+    mixed = labelled.groupBy(F.col("part").alias("mixed")).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     bitmaps = rows.select(F.col("row").alias("of_row"), "bitmap")
-    return labelled.join(mixed, F.col("column") == F.col("mixed"), "left_semi").join(bitmaps, F.col("row") == F.col("of_row")).drop("of_row")
+    return labelled.join(mixed, F.col("part") == F.col("mixed"), "left_semi").join(bitmaps, F.col("row") == F.col("of_row")).drop("of_row")
 
 
 def _side(entries: DataFrame, side: str) -> DataFrame:
     """``entries`` with columns named for one side of a pair."""
-    return entries.select("column", *(F.col(x).alias(f"{side}_{x}" if x != "row" else side) for x in ("row", "size", "place", "component", "bitmap")))
+    return entries.select("part", *(F.col(x).alias(f"{side}_{x}" if x != "row" else side) for x in ("row", "size", "component", "bitmap")))
 
 
 def join_similar(docs: DataFrame, workspace: Workspace, n: int = N, percent: int = PERCENT) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id, the least doc_id that links reach."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    measured = workspace.keep(fingerprints(texts, document_frequencies(texts, n), n, percent), "fingerprints")
+    measured = workspace.keep(fingerprints(texts, n, percent), "fingerprints")
 
     key = ["size", "print_a", "print_b"]
-    rows = workspace.keep(measured.where("size > 0").groupBy(*key).agg(F.min("doc_id").alias("row"), F.first("rare").alias("rare"), F.first("bitmap").alias("bitmap")), "rows")
-    in_column = Window.partitionBy("column").orderBy("size", "row")
-    first = F.first(F.struct("row", "size", "place")).over(in_column)
+    rows = workspace.keep(measured.where("size > 0").groupBy(*key).agg(F.min("doc_id").alias("row"), F.first("parts").alias("parts"), F.first("bitmap").alias("bitmap")), "rows")
+    in_part = Window.partitionBy("part").orderBy("size", "row")
     shared = workspace.keep(
-        rows.select("row", "size", F.posexplode("rare").alias("place", "column"))
-        .withColumn("first", first).withColumn("next", F.lead("row").over(in_column))
-        .where("first.row <> row OR next IS NOT NULL").drop("next"),
+        rows.select("row", "size", F.explode("parts").alias("part"))
+        .withColumn("first", F.first("row").over(in_part)).withColumn("next", F.lead("row").over(in_part))
+        .where("first <> row OR next IS NOT NULL").drop("next"),
         "shared")
 
-    with_first = shared.where("first.row <> row").select(
-        F.col("row").alias("a"), F.col("size").alias("a_size"), F.col("place").alias("a_place"),
-        F.col("first.row").alias("b"), F.col("first.size").alias("b_size"), F.col("first.place").alias("b_place"))
-    links = workspace.keep(_links(_promising(with_first, percent), texts, workspace, "first", n, percent), "first-links")
+    measures = lambda c: rows.select(F.col("row").alias(f"{c}_row"), F.col("size").alias(f"{c}_size"), F.col("bitmap").alias(f"{c}_bitmap"))
+    with_first = _one_each(shared.where("first <> row").select(F.col("row").alias("a"), F.col("first").alias("b")))
+    likely = with_first.join(measures("a"), F.col("a") == F.col("a_row")).join(measures("b"), F.col("b") == F.col("b_row")).where(_can_link(percent))
+    links = workspace.keep(_links(likely, texts, workspace, "first", n, percent), "first-links")
     found = connected_components(links, workspace, "first-components")
 
     for turn in range(PIVOTS):
         entries = workspace.keep(_open_entries(shared, rows, found), f"open-{turn}")
-        chosen = F.min(F.struct(F.xxhash64("row", F.lit(turn)), "row", "size", "place", "component", "bitmap"))
-        pivots = entries.groupBy("column").agg(chosen.alias("pivot")).select("column", "pivot.*")
-        tried = _side(entries, "a").join(_side(pivots, "b"), "column").where("a_component <> b_component").where(_can_link(percent))
-        more = workspace.keep(_links(_promising(tried, percent), texts, workspace, f"pivot-{turn}", n, percent), f"pivot-{turn}-links")
+        chosen = F.min(F.struct(F.xxhash64("row", F.lit(turn)), "row", "size", "component", "bitmap"))
+        pivots = entries.groupBy("part").agg(chosen.alias("pivot")).select("part", "pivot.*")
+        tried = _side(entries, "a").join(_side(pivots, "b"), "part").where("a_component <> b_component").where(_can_link(percent))
+        more = workspace.keep(_links(_one_each(tried), texts, workspace, f"pivot-{turn}", n, percent), f"pivot-{turn}-links")
         if more.isEmpty():
             break
         links = links.unionByName(more)
         found = connected_components(links, workspace, f"pivot-{turn}-components")
 
     entries = workspace.keep(_open_entries(shared, rows, found), "open")
-    across = _side(entries, "a").join(_side(entries, "b"), "column").where(
-        "a_component <> b_component AND (a_size < b_size OR (a_size = b_size AND a < b))"
-        f" AND 100 * a_size >= {percent} * b_size").where(_can_link(percent))
-    more = workspace.keep(_links(_promising(across, percent), texts, workspace, "last", n, percent), "last-links")
+    across = _side(entries, "a").join(_side(entries, "b"), "part").where(
+        "a_component <> b_component AND (a_size < b_size OR (a_size = b_size AND a < b))").where(_can_link(percent))
+    more = workspace.keep(_links(across.select("a", "b").distinct(), texts, workspace, "last", n, percent), "last-links")
     every = connected_components(links.unionByName(more), workspace, "components")
 
     classes = rows.join(every, F.col("row") == F.col("member"), "left").select(
